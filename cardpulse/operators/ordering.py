@@ -11,6 +11,11 @@ task. The operators here avoid that with a two-phase prefix sum:
 3. total each slice (one row per slice and group), turn the totals into
    offsets with a window over that tiny table, and add them back.
 
+Range bounds are sampled per shuffle, so the sliced table is checkpointed
+(reliably, to the session's checkpoint folder) before it feeds both the
+running sums and the slice totals: both read the same slices, and a lost
+executor cannot make a recomputed slice disagree with its offset.
+
 Exact quantiles and average ranks first compress rows to (group, value,
 count), so repeated values cost one row, then run the prefix sum over the
 distinct values. Nothing is collected to the driver.
@@ -23,6 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardpulse.session import ensure_checkpoint_dir
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` where null matches null (groups with a null key stay groups)."""
@@ -66,6 +73,8 @@ def running_totals(df: DataFrame, order: Sequence[str], weights: dict[str, str |
     local = ranged
     for i in range(len(names)):
         local = local.withColumn(f"_l{i}", F.sum(f"_w{i}").over(local_w))
+    ensure_checkpoint_dir(df.sparkSession)
+    local = local.checkpoint(eager=True)
     totals = local.groupBy("_pid", *by).agg(*[F.sum(f"_w{i}").alias(f"_t{i}") for i in range(len(names))])
     off_w = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_pid", *by, *[F.coalesce(F.sum(f"_t{i}").over(off_w), F.lit(0)).alias(f"_o{i}")
