@@ -103,19 +103,25 @@ def quartile_letters(spark: SparkSession, root: str) -> DataFrame:
 def fill_values(df: DataFrame, numeric, text) -> DataFrame:
     """One row: exact median of each numeric column and most frequent value of each text column
     (ties broken by the smallest value)."""
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in numeric])).alias("s")) \
-        .select("s.*")
-    med = exact_quantiles(long, "x", [0.5], by=["column_name"])
-    med_row = med.agg(*[F.max(F.when(F.col("column_name") == c, F.col("q"))).alias(c) for c in numeric])
-    tl = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("v")) for c in text])).alias("s")).select("s.*") \
-        .filter(F.col("v").isNotNull())
-    counts = tl.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("column_name").orderBy(F.col("c").desc(), F.col("v").asc())
-    modes = counts.withColumn("r", F.row_number().over(w)).filter(F.col("r") == 1)
-    mode_row = modes.agg(*[F.max(F.when(F.col("column_name") == c, F.col("v"))).alias(c) for c in text])
-    return with_scalars(med_row, mode_row)
+    parts = []
+    if numeric:
+        long = df.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in numeric]))
+            .alias("s")).select("s.*")
+        med = exact_quantiles(long, "x", [0.5], by=["column_name"])
+        parts.append(med.agg(*[F.max(F.when(F.col("column_name") == c, F.col("q"))).alias(c) for c in numeric]))
+    if text:
+        tl = df.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("v")) for c in text])).alias("s")).select("s.*") \
+            .filter(F.col("v").isNotNull())
+        counts = tl.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("c"))
+        w = Window.partitionBy("column_name").orderBy(F.col("c").desc(), F.col("v").asc())
+        modes = counts.withColumn("r", F.row_number().over(w)).filter(F.col("r") == 1)
+        parts.append(modes.agg(*[F.max(F.when(F.col("column_name") == c, F.col("v"))).alias(c) for c in text]))
+    out = parts[0]
+    for p in parts[1:]:
+        out = with_scalars(out, p)
+    return out
 
 
 def impute(df: DataFrame, fills: DataFrame, numeric, text) -> DataFrame:
