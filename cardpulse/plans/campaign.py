@@ -318,9 +318,15 @@ def plain_number(c) -> F.Column:
     return F.regexp_replace(c.cast("decimal(38,10)").cast("string"), r"(\.[0-9]*?[0-9])0+$", "$1")
 
 
-def export_delimited(df: DataFrame, path: str, sep: str = ";") -> None:
-    """Write one delimited UTF-8 text file with a header, replacing what is at ``path``."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).option("sep", sep) \
+def export_delimited(df: DataFrame, path: str, sep: str = ";", single_file: bool = True) -> None:
+    """Write delimited UTF-8 text with a header, replacing what is at ``path``.
+
+    ``single_file`` gathers the rows into one file (one writing task); without
+    it every partition writes its own part file in parallel.
+    """
+    if single_file:
+        df = df.coalesce(1)
+    df.write.mode("overwrite").option("header", True).option("sep", sep) \
         .option("encoding", "UTF-8").csv(path)
 
 
