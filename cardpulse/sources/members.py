@@ -8,7 +8,7 @@ silently.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardpulse.functions.columns import padded_digits, strip_ws
@@ -46,12 +46,15 @@ def load_campaign_members(spark: SparkSession, root: str) -> DataFrame:
     """Clean member table: one row per distinct (cpf, conta_cartao, grupo).
 
     ``in_both_groups`` flags ids listed in the target and the control group.
-    The flag is a window over the (small, distinct) member table by ``cpf``.
+    The flag is a per-id group count joined back, not a window by ``cpf``: an
+    id with a huge number of card accounts stays spread over many tasks (the
+    one-row-per-id side joins by key, and AQE splits a skewed partition).
     """
     rows = member_rows(spark, root).filter(_reason().isNull())
     distinct = rows.select("cpf", "conta_cartao", "grupo").distinct()
-    w = Window.partitionBy("cpf")
-    return distinct.withColumn("in_both_groups", F.size(F.collect_set("grupo").over(w)) > 1)
+    flags = distinct.select("cpf", "grupo").distinct().groupBy("cpf") \
+        .agg((F.count(F.lit(1)) > 1).alias("in_both_groups"))
+    return distinct.join(flags, "cpf", "left")
 
 
 def campaign_members(spark: SparkSession, root: str) -> DataFrame:
