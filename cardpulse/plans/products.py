@@ -194,9 +194,11 @@ def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     facts = column_facts(v, cols)
     both = pearson_pairs(v, pairs).withColumn("method", F.lit("pearson")) \
         .unionByName(spearman_pairs(v, pairs, facts).withColumn("method", F.lit("spearman")))
-    mirrored = both.filter(F.col("col_a") != F.col("col_b")).select(
-        "method", F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "n", "corr")
-    return both.select("method", "col_a", "col_b", "n", "corr").unionByName(mirrored)
+    # the result has two rows per column pair (bounded by the column count): read it
+    # back once and mirror it, instead of running the ranking plan a second time
+    rows = both.select("method", "col_a", "col_b", "n", "corr").collect()
+    out = [tuple(r) for r in rows] + [(m, b, a, n, c) for m, a, b, n, c in rows if a != b]
+    return spark.createDataFrame(out, "method string, col_a string, col_b string, n long, corr double")
 
 
 def one_hot(df: DataFrame, cols, sep: str = "_") -> tuple[DataFrame, list[str]]:
