@@ -48,13 +48,24 @@ def rfm_segment(r: Column, f: Column) -> Column:
             .when((r >= 4) & f.between(2, 3), "potential_loyalists").when((r == 5) & (f >= 4), "champions"))
 
 
+def line_value_sum() -> Column:
+    """Sum of quantity × unit price, exact and order-free.
+
+    A double sum depends on the order rows meet in the aggregation, and the
+    per-customer totals feed quantile edges computed in another branch of the
+    same plan; a customer sitting on an edge could land in either bin. Line
+    values are summed as decimals (6 places) and turned back into doubles.
+    """
+    return F.sum((F.col("quantity") * F.col("unit_price")).cast("decimal(38,6)")).cast("double")
+
+
 def rfm_segments(spark: SparkSession, root: str, ref_date: str = RFM_REF_DATE) -> DataFrame:
     """Recency, frequency and monetary scores and named segment per retail customer."""
     lines = sales_lines(spark, root)
     c = lines.groupBy("customer_id").agg(
         F.datediff(F.to_date(F.lit(ref_date)), F.max(F.to_date("invoice_date"))).alias("recency"),
         F.count_distinct("invoice_no").alias("frequency"),
-        F.sum(F.col("quantity") * F.col("unit_price")).alias("monetary"))
+        line_value_sum().alias("monetary"))
     edges = with_scalars(quintile_edges(c, "recency", "r"), quintile_edges(c, "monetary", "m"))
     n = c.agg(F.count(F.lit(1)).alias("n"))
     x = with_scalars(with_scalars(row_numbers(c, ["frequency", "customer_id"]), edges), n)
@@ -72,7 +83,7 @@ def cltv_segments(spark: SparkSession, root: str, margin: float = 0.10) -> DataF
     c = lines.groupBy("customer_id").agg(
         F.count_distinct("invoice_no").alias("total_transaction"),
         F.sum("quantity").cast("long").alias("total_unit"),
-        F.sum(F.col("quantity") * F.col("unit_price")).alias("total_price"))
+        line_value_sum().alias("total_price"))
     st = c.agg(F.count(F.lit(1)).alias("N"),
                F.avg((F.col("total_transaction") > 1).cast("double")).alias("repeat_rate"))
     x = with_scalars(c, st)

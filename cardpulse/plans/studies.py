@@ -108,12 +108,19 @@ def product_interest_case(spark: SparkSession, root: str, seed: int = I.SEED) ->
              for r in bal.select("label", "weight").distinct().collect()]
     models = {"random_forest": I.interest_forest(100, seed),
               "logistic_regression": LogisticRegression(regParam=0.01, maxIter=100, weightCol="weight")}
-    for name, est in models.items():
-        m = est.fit(bal)
-        scored = I._prob(m.transform(prep.test))
-        rows.append(("auc", name, I.auc_of(scored)))
+
+    def fit_and_score(name, est):
+        scored = I._prob(est.fit(bal).transform(prep.test))
         conf = I.confusion_at(scored.withColumnRenamed("probability_1", "p"), [0.5, 0.7], score="p",
                               label="interested").collect()
+        return I.auc_of(scored), conf
+
+    # the two fits are independent jobs over the same checkpointed input: submit them together
+    with ThreadPoolExecutor(max_workers=len(models)) as pool:
+        done = [(name, pool.submit(fit_and_score, name, est)) for name, est in models.items()]
+        results = [(name, f.result()) for name, f in done]
+    for name, (auc, conf) in results:
+        rows.append(("auc", name, auc))
         for r in conf:
             for k in ("tp", "fp", "tn", "fn", "accuracy", "precision", "recall", "f1"):
                 rows.append((f"confusion_{r['threshold']:.1f}", f"{name}.{k}", r[k]))

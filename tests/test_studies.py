@@ -157,3 +157,16 @@ def test_cluster_review_sizes_add_up(spark, small_root):
             assert -1.0 <= r["value"] <= 1.0
         if r["section"] == "top_spend_bin_share_p" and r["value"] is not None:
             assert 0.0 <= r["value"] <= 1.0
+
+
+def test_product_interest_case_scores_both_models(spark, small_root):
+    out = S.product_interest_case(spark, small_root).collect()
+    auc = {r["item"]: r["value"] for r in out if r["section"] == "auc"}
+    assert set(auc) == {"random_forest", "logistic_regression"}
+    assert all(v is None or 0.0 <= v <= 1.0 for v in auc.values())
+    for t in ("confusion_0.5", "confusion_0.7"):
+        v = {r["item"]: r["value"] for r in out if r["section"] == t}
+        sizes = {v[f"{m}.tp"] + v[f"{m}.fp"] + v[f"{m}.tn"] + v[f"{m}.fn"] for m in auc}
+        assert len(sizes) == 1
+        for m in auc:
+            assert 0.0 <= v[f"{m}.accuracy"] <= 1.0
