@@ -100,15 +100,16 @@ def quarantined(rows: DataFrame) -> DataFrame:
 def latest_versions(rows: DataFrame) -> DataFrame:
     """One row per (brand, id_transaction): the version with the greatest ``dt_carga``.
 
-    ``max`` over a struct that starts with ``dt_carga`` picks the latest load and,
-    among different rows loaded at the same instant, a fixed one, so re-runs give
-    the same table. Identical copies collapse in the map-side partial aggregate.
+    Rows of one transaction loaded at the same instant are copies of each
+    other, so each column can be taken on its own as its value at the latest
+    load (``max_by``). Every column is its own aggregate with map-side partial
+    aggregation, and a query that uses a few columns makes Catalyst drop the
+    other aggregates and their columns from the Parquet scan.
     """
     payload = [c for c in rows.columns if c not in ("brand", "id_transaction", "dt_carga")]
-    best = F.max(F.struct(F.col("dt_carga"), *[F.col(c) for c in payload])).alias("v")
-    agg = rows.groupBy("brand", "id_transaction").agg(best)
-    return agg.select("brand", "id_transaction", F.col("v.dt_carga").alias("dt_carga"),
-                      *[F.col(f"v.{c}").alias(c) for c in payload])
+    agg = rows.groupBy("brand", "id_transaction").agg(
+        F.max("dt_carga").alias("dt_carga"), *[F.max_by(c, "dt_carga").alias(c) for c in payload])
+    return agg.select("brand", "id_transaction", "dt_carga", *payload)
 
 
 def current_transactions(spark: SparkSession, root: str, brands: Sequence[str] = BRANDS,
