@@ -124,7 +124,7 @@ def encode_and_decode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 pa.array([batch.column("id").to_pylist()], pa.list_(pa.int64())),
                 pa.array([[np.array(p, "<u4").tobytes() for p in places]], pa.list_(pa.binary())),
                 pa.ListArray.from_arrays(pa.array([0, len(data)], pa.int32()), pa.ListArray.from_arrays(offsets, flat)),
-                pa.array([{k: w for k, w in enumerate(data) if len(w) > LONGEST}.items()], pa.map_(pa.int32(), pa.binary())),
+                pa.array([[(k, w) for k, w in enumerate(data) if len(w) > LONGEST]], pa.map_(pa.int32(), pa.binary())),
             ], ["docs", "places", "words", "long_words"])
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
