@@ -39,7 +39,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardpulse.llm.common import read_table, stored
@@ -142,6 +142,14 @@ def _shared_shingles(sets: DataFrame, sketch: int, shared: int) -> DataFrame:
     return keys.join(enough.select("doc_id"), "doc_id")
 
 
+def _may_link() -> Column:
+    """Whether two sets (``n_shingles`` and ``n``) can be similar if the shingle at ``rank`` and ``r`` is the first
+    they share. Behind it, an overlap is at most what remains of the smaller rest."""
+    small, large = F.least("n_shingles", "n"), F.greatest("n_shingles", "n")
+    rest = F.least(F.col("n_shingles") - F.col("rank"), F.col("n") - F.col("r")) + 1
+    return (4 * small >= 3 * large) & ((large > LONG_SKETCH) | (175 * rest >= 75 * (small + large)))
+
+
 def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``pairs`` (u, v) of ``texts`` (doc_id, text) that are similar."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,7 +180,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     keys = _shared_shingles(stored(_sets(texts, LONG_SKETCH), "candidate-sets"), LONG_SKETCH, LONG_SHARED)
     unshared = F.col("n_keys") - F.count(F.lit(1)).over(Window.partitionBy("doc_id"))  # held by one class only: rarest
     keys = stored(keys.withColumn("rank", F.row_number().over(rare) + unshared)
-                  .filter(F.col("rank") <= F.col("n_keys") - F.col("needed") + 1).select("key", "doc_id"), "rare-shingles")
+                  .filter(F.col("rank") <= F.col("n_keys") - F.col("needed") + 1)
+                  .join(classes.select("doc_id", "n_shingles"), "doc_id").select("key", "doc_id", "n_shingles", "rank"),
+                  "rare-shingles")
 
     first = keys.groupBy("key").agg(F.min("doc_id").alias("v"))
     best = Window.partitionBy("u").orderBy(F.desc("shared"), "v")
@@ -183,7 +193,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = components(links)
 
     placed = stored(keys.join(found, keys["doc_id"] == found["node"], "left")
-                    .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component")), "placed-shingles")
+                    .select("key", "doc_id", "n_shingles", "rank", F.coalesce("component", "doc_id").alias("component")),
+                    "placed-shingles")
     parts = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("size"))
     largest = parts.groupBy("key").agg(F.max_by("component", F.struct("size", "component")).alias("largest"),
                                        F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
@@ -192,8 +203,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "block", F.floor((F.row_number().over(Window.partitionBy("key").orderBy("doc_id")) - 1) / BLOCK)), "loose-shingles")
     last = loose.agg(F.max("block")).first()[0]
     for block in range(0 if last is None else last + 1):
-        ours = loose.filter(F.col("block") == block).select("key", F.col("doc_id").alias("v"), F.col("component").alias("c"))
-        pairs = (apart.join(ours, "key").filter("component <> c")
+        ours = loose.filter(F.col("block") == block).select(
+            "key", F.col("doc_id").alias("v"), F.col("component").alias("c"), F.col("n_shingles").alias("n"),
+            F.col("rank").alias("r"))
+        pairs = (apart.join(ours, "key").filter(F.col("component") != F.col("c")).filter(_may_link())
+                 .filter("component = largest OR doc_id > v")
                  .select(F.col("doc_id").alias("u"), "v").distinct())
         links = links.union(stored(_linked(pairs, texts), "links"))
     if last is not None:
