@@ -54,12 +54,15 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       salts: int = SALTS) -> DataFrame:
     """``docs`` with only the first row of each group of equal texts, in all its columns."""
-    heads = stored(_sorted_runs(docs, id_col, text_col, salts).filter("_order = 1"), "text-heads")
+    names = {c: f"c{k}" for k, c in enumerate(docs.columns)}  # so that no column's name is taken
+    heads = stored(_sorted_runs(docs.toDF(*names.values()), names[id_col], names[text_col], salts)
+                   .filter("_order = 1"), "text-heads")
     best = F.min_by("_salt", F.struct(F.col("_first").isNull(), "_first", "_salt"))
     split = heads.groupBy("_digest").agg(best.alias("_keep_salt"), F.count(F.lit(1)).alias("_runs"))
     later = (heads.select("_digest", "_salt").join(split.filter("_runs > 1"), "_digest")
              .filter("_salt <> _keep_salt").select("_digest", "_salt"))
-    return heads.join(later, ["_digest", "_salt"], "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return heads.join(later, ["_digest", "_salt"], "left_anti") \
+        .select(*[F.col(own).alias(c) for c, own in names.items()])
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -77,7 +77,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
            .agg(F.array_sort(F.collect_set("line")).alias("removed_lines"), F.sum("words").alias("removed_words"),
                 F.array_sort(F.collect_set("first_doc")).alias("repeats_of")))
     d = docs.drop("removed_lines", "removed_words", "repeats_of")
-    joined = d.join(cut, d[id_col] == cut["doc"], "left").drop("doc")
+    joined = d.join(cut, d[id_col] == cut["doc"], "left").drop(cut["doc"])
     left = F.array_join(F.filter(F.split(text_col, "\n", -1), lambda _, i: ~F.array_contains("removed_lines", i)), "\n")
     return (joined.withColumn(text_col, F.when(F.col("removed_lines").isNull(), F.col(text_col)).otherwise(left))
             .withColumn("removed_lines", F.coalesce("removed_lines", F.array().cast("array<int>")))
