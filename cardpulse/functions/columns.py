@@ -36,20 +36,3 @@ def band(value: Column, rules: Sequence[tuple[Column, str]], otherwise: str | No
     for cond, label in rules:
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return expr.otherwise(F.lit(otherwise)) if expr is not None else F.lit(otherwise)
-
-
-def upper_bands(value: Column, edges: Sequence[tuple[float, str]], otherwise: str | None,
-                inclusive: bool = False) -> Column:
-    """Bands given by ascending upper edges: ``value < edge`` (or ``<=``) picks the label."""
-    rules = [((value <= e) if inclusive else (value < e), lab) for e, lab in edges]
-    return band(value, rules, otherwise)
-
-
-def round_half_away(c: Column, scale: int = 0) -> Column:
-    """Round half away from zero (Spark's ``round`` already does HALF_UP on magnitudes)."""
-    return F.round(c, scale)
-
-
-def safe_div(a: Column, b: Column) -> Column:
-    """Null instead of an error or infinity when the denominator is 0 or null."""
-    return F.when(b != 0, a / b)

@@ -95,10 +95,12 @@ def lift_tests(conv: DataFrame) -> DataFrame:
     sp2 = F.try_divide((n1 - 1) * F.col("v1") + (n2 - 1) * F.col("v2"), dfree.cast("double"))
     se = F.sqrt(sp2 * (F.try_divide(F.lit(1.0), n1.cast("double")) + F.try_divide(F.lit(1.0), n2.cast("double"))))
     t = F.try_divide(F.col("mean_alvo") - F.col("mean_controle"), se)
+    lift = (F.try_divide(F.col("mean_alvo"), F.col("mean_controle")) - 1) * 100
+    buyers_lift = (F.try_divide(F.col("b1"), F.col("b2")) - 1) * 100
     out = g.select(
-        "metric", "n_alvo", "n_controle", "mean_alvo", "mean_controle",
-        ((F.try_divide(F.col("mean_alvo"), F.col("mean_controle")) - 1) * 100).alias("lift_zero_filled"),
-        ((F.try_divide(F.col("b1"), F.col("b2")) - 1) * 100).alias("lift_among_buyers"),
+        "metric", "n_alvo", "n_controle", "mean_alvo", "mean_controle", lift.alias("lift_zero_filled"),
+        # all buyers converted, so among them conversion itself has nothing to compare
+        F.when(F.col("metric") == "converteu", lift).otherwise(buyers_lift).alias("lift_among_buyers"),
         t.alias("t_stat"), dfree.alias("_df"))
     out = out.withColumn("p_value", t_pvalue(F.col("t_stat"), F.col("_df")))
     return out.withColumn("significant", F.col("p_value") <= 0.05).drop("_df")

@@ -40,10 +40,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, setting a private one only when unset."""
+    """Return the shared checkpoint folder; only a local session may go without and gets a private one.
+
+    On a cluster, executors cannot see a folder of the driver's machine, so a missing
+    setting is an error there.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="cardpulse-ckpt-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(current)

@@ -47,10 +47,19 @@ DAILY_SCHEMA = T.StructType([
     T.StructField("dia", T.DateType())])
 
 
+def _status(spark: SparkSession, location: str) -> str | None:
+    """'folder' or 'file' at ``location`` in whichever file system it is on; None if nothing is there."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not files.exists(path):
+        return None
+    return "folder" if files.getFileStatus(path).isDirectory() else "file"
+
+
 def feed_stream(spark: SparkSession, location: str, schema: T.StructType, max_files: int = 1) -> DataFrame:
     """File stream of one feed: a folder of Parquet files, or one file (its folder filtered to it)."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-    if os.path.isdir(location):
+    if _status(spark, location) == "folder":
         return reader.parquet(location)
     return reader.option("pathGlobFilter", os.path.basename(location)).parquet(os.path.dirname(location))
 
@@ -76,10 +85,10 @@ class StreamLayout:
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
+    """The table at ``path``, empty if it was never written; a table that can't be read is an error."""
+    if _status(spark, path) is None:
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def merge_batch(spark: SparkSession, layout: StreamLayout, rows: DataFrame, batch_id: int,

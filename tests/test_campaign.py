@@ -26,3 +26,15 @@ CASES = [
 @pytest.mark.parametrize("fn,sql", CASES, ids=[f.__name__ for f, _ in CASES])
 def test_matches_reference_sql(spark, odd_root, fn, sql):
     compare_with_sql(fn(spark, odd_root), sql, odd_root)
+
+
+def test_lift_tests_by_hand(spark):
+    """Two groups small enough to compute the pooled t statistic on paper."""
+    rows = [("alvo", 1, 10.0, 2), ("alvo", 1, 20.0, 2), ("alvo", 0, 0.0, 0), ("controle", 1, 10.0, 1), ("controle", 0, 0.0, 0),
+            ("controle", 0, 0.0, 0)]
+    conv = spark.createDataFrame(rows, f"grupo string, converteu int, {C.METRICS[1]} double, {C.METRICS[2]} int")
+    found = {r["metric"]: r for r in C.lift_tests(conv).collect()}
+    bought = found["converteu"]
+    assert abs(bought["lift_zero_filled"] - 100) < 1e-9 and bought["lift_among_buyers"] == bought["lift_zero_filled"]
+    assert abs(bought["t_stat"] - 0.5 ** 0.5) < 1e-9  # (1/3) / sqrt(1/3 * (1/3 + 1/3))
+    assert abs(found[C.METRICS[1]]["lift_among_buyers"] - 50) < 1e-9

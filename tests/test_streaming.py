@@ -50,3 +50,11 @@ def test_stream_daily_survives_restart(spark, odd_root, tmp_path):
     cols = ["brand", "dia", "transacoes", "spending", "clientes"]
     assert_rows_equal(_rows(got, cols), _rows(want, cols))
     assert_rows_equal(_rows(again, cols), _rows(want, cols))
+
+
+def test_stored_folders_are_found_by_their_uri(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "feed.parquet"))
+    assert feeds.feed_stream(spark, f"file://{tmp_path}/feed.parquet", spark.range(1).schema).isStreaming
+    assert feeds._status(spark, f"file://{tmp_path}/feed.parquet") == "folder"
+    assert feeds._status(spark, f"file://{tmp_path}/none") is None
+    assert feeds._read_or_empty(spark, f"file://{tmp_path}/none", spark.range(1).schema).isEmpty()
