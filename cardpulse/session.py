@@ -2,9 +2,8 @@
 
 The library never creates a machine-local scratch folder on a cluster: the
 checkpoint folder comes from ``spark.checkpoint.dir`` of the running session.
-Only when that setting is absent (a laptop or a test run) does
-``ensure_checkpoint_dir`` pick a fresh private folder under the system temp
-directory.
+Only a local session (a laptop or a test run) may leave it unset and then gets a
+fresh private folder under the system temp directory; on a cluster that is an error.
 """
 
 from __future__ import annotations
