@@ -1,8 +1,9 @@
 """Byte-level BPE encoding and decoding with Spark's higher-order functions.
 
-A text is cut into words by the tokenizer's split pattern. For each slice of documents
-the distinct words are encoded once: a word starts as the ids of its bytes, and a fold
-merges the neighbouring pair of lowest rank, leftmost first, until no pair has a rank.
+A text is cut into words by the tokenizer's split pattern. Documents go through a task in
+slices, and each slice brings only the words that the task has not met yet, so a word is
+encoded once: it starts as the ids of its bytes, and a fold merges the neighbouring pair
+of lowest rank, leftmost first, until no pair has a rank.
 Ranks come from a map of all mergeable pairs, kept in small buckets so that a lookup
 reads a few entries. The vocabulary's size bounds that map (some MB); it is the only
 thing sent to all tasks. Decoding looks up each id's piece and concatenates the pieces.
@@ -20,6 +21,7 @@ import base64
 import hashlib
 import os
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,8 @@ RANKS = "byte_bpe_50k.tiktoken"
 #: The split pattern published with these ranks.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONGEST = 128
+#: Words a task remembers, some 150 MB; beyond that it starts anew.
+MOST_WORDS = 700_000
 BUCKETS = 1 << 16
 _NONE = 1 << 30
 
@@ -112,11 +116,14 @@ def encode_and_decode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cut = regex.compile(PATTERN)
+        number: dict[str, int] = {}
         for batch in slices(batches):
-            number: dict[str, int] = {}
+            if len(number) > MOST_WORDS:
+                number = {}
+            first = len(number)
             places = [[number.setdefault(w, len(number)) for w in cut.findall(t or "")]
                       for t in batch.column("text").to_pylist()]
-            data = [w.encode("utf-8", "surrogatepass") for w in number]
+            data = [w.encode("utf-8", "surrogatepass") for w in islice(number, first, None)]
             short = [w if len(w) <= LONGEST else b"" for w in data]
             flat = pa.array(byte_ids[np.frombuffer(b"".join(short), np.uint8)])
             offsets = pa.array(np.cumsum([0, *map(len, short)]), pa.int32())
@@ -124,17 +131,28 @@ def encode_and_decode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 pa.array([batch.column("id").to_pylist()], pa.list_(pa.int64())),
                 pa.array([[np.array(p, "<u4").tobytes() for p in places]], pa.list_(pa.binary())),
                 pa.ListArray.from_arrays(pa.array([0, len(data)], pa.int32()), pa.ListArray.from_arrays(offsets, flat)),
-                pa.array([[(k, w) for k, w in enumerate(data) if len(w) > LONGEST]], pa.map_(pa.int32(), pa.binary())),
-            ], ["docs", "places", "words", "long_words"])
+                pa.array([[(k, w) for k, w in enumerate(data, first) if len(w) > LONGEST]],
+                         pa.map_(pa.int32(), pa.binary())),
+                pa.array([first], pa.int32()),
+            ], ["docs", "places", "words", "long_words", "first"])
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         long_words = None
+        found: list[bytes] = []
+        decoded: list[bytes] = []
         for batch in batches:
             for k in range(len(batch)):
+                first = batch.column("first")[k].as_py()
+                if first == 0:
+                    found, decoded = [], []
+                if first != len(found):
+                    raise RuntimeError("slices of a task came in another order than they were cut")
                 ids = batch.column("ids")[k].values
-                found = [x.tobytes() for x in np.split(ids.flatten().to_numpy(zero_copy_only=False).astype("<u4"),
-                                                       np.cumsum(ids.value_lengths().to_numpy())[:-1])] if len(ids) else []
-                decoded = batch.column("decoded")[k].as_py()
+                if len(ids):
+                    flat = ids.flatten().to_numpy(zero_copy_only=False).astype("<u4").tobytes()
+                    ends = (4 * np.cumsum(ids.value_lengths().to_numpy().astype(np.int64))).tolist()
+                    found += [flat[a:b] for a, b in zip([0, *ends], ends)]
+                    decoded += batch.column("decoded")[k].as_py()
                 for place, word in batch.column("long_words")[k].as_py():
                     long_words = long_words or tiktoken.Encoding("ranks", pat_str=r"(?s).+", mergeable_ranks=shared.value,
                                                                  special_tokens={})
@@ -154,10 +172,10 @@ def encode_and_decode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 yield pa.record_batch(columns, names)
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        words, "docs array<long>, places array<binary>, words array<array<int>>, long_words map<int, binary>")
+        words, "docs array<long>, places array<binary>, words array<array<int>>, long_words map<int, binary>, first int")
     encoded = rows.crossJoin(F.broadcast(table)).withColumn(  # one row: the vocabulary
         "ids", F.transform("words", lambda w: merge_word(F.col("ranks"), w)))
-    decoded = encoded.select("docs", "places", "long_words", "ids", F.transform("ids", lambda ids: F.aggregate(
+    decoded = encoded.select("docs", "places", "long_words", "first", "ids", F.transform("ids", lambda ids: F.aggregate(
         ids, F.lit(b""), lambda text, i: F.concat(text, F.get(F.col("pieces"), i)))).alias("decoded"))
     return decoded.mapInArrow(texts, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
                               + ", ids binary, decoded binary" * with_ids)
