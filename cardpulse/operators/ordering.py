@@ -146,7 +146,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     vals = value_counts(df, value, by)
     cum = running_total(vals, [value], "_c", by, "_cum", partitions) \
         .withColumn("_before", F.col("_cum") - F.col("_c"))
-    sizes = vals.groupBy(*by).agg(F.sum("_c").alias("n"))
+    sizes = cum.groupBy(*by).agg(F.max("_cum").alias("n"))
     probs_arr = F.array(*[F.lit(float(p)) for p in probs])
     pos = (sizes.select(*by, "n", F.explode(probs_arr).alias("p"))
            .withColumn("_pos", _clean_position((F.col("n") - 1) * F.col("p")))

@@ -327,7 +327,7 @@ def export_delimited(df: DataFrame, path: str, sep: str = ";", single_file: bool
     it every partition writes its own part file in parallel.
     """
     if single_file:
-        df = df.coalesce(1)
+        df = df.repartition(1)  # unlike coalesce, leaves the work before it in many tasks
     df.write.mode("overwrite").option("header", True).option("sep", sep) \
         .option("encoding", "UTF-8").csv(path)
 

@@ -170,11 +170,12 @@ def cluster_review(spark: SparkSession, root: str, k: int = 5, seed: int = 42) -
     return _long(spark, rows)
 
 
-# Schooling codes in the order of their labels a..m (lowest to highest education).
+# Schooling codes from the lowest to the highest education.
 SCHOOLING_ORDER = ["ILLITERATE", "INCOMPLETE_ELEMENTARY", "COMPLETE_ELEMENTARY", "INCOMPLETE_HIGH_SCHOOL",
                    "COMPLETE_HIGH_SCHOOL", "INCOMPLETE_TECHNICAL", "COMPLETE_TECHNICAL",
                    "INCOMPLETE_HIGHER_EDUCATION", "COMPLETE_HIGHER_EDUCATION", "INCOMPLETE_POST_GRADUATE",
-                   "COMPLETE_POST_GRADUATE", "INCOMPLETE_MASTER", "COMPLETE_MASTER"]
+                   "COMPLETE_POST_GRADUATE", "INCOMPLETE_MASTER", "COMPLETE_MASTER", "INCOMPLETE_DOCTORATE",
+                   "COMPLETE_DOCTORATE"]
 
 
 def credit_applicants(spark: SparkSession, root: str, ref_date: str = "2025-01-01", bad_days: int = 30) -> DataFrame:
@@ -214,9 +215,9 @@ def credit_case(spark: SparkSession, root: str, cost_fn: float = 5.0, cost_fp: f
     data = x.select("cpf", F.col("target").cast("double").alias("label"),
                     *[f.alias(f"f{i}") for i, f in enumerate(feats)])
     data = VectorAssembler(inputCols=[f"f{i}" for i in range(len(names))], outputCol="raw").transform(data)
-    data = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(data).transform(data)
-    split = I.stratified_split(data.select("cpf", "label", "features"), "label", 0.2, seed)
-    split = split.checkpoint(eager=True)
+    split = I.stratified_split(data.select("cpf", "label", "raw"), "label", 0.2, seed).checkpoint(eager=True)
+    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
+    split = scaler.fit(split.filter(F.col("split") == "train")).transform(split)
     train, test = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
     minority = train.groupBy("label").count().agg(F.min("count")).collect()[0][0] or 0
     ranked = row_numbers(train.withColumn("_h", F.xxhash64(F.lit(seed), "cpf")), ["_h", "cpf"], by=["label"])
@@ -237,30 +238,29 @@ def credit_case(spark: SparkSession, root: str, cost_fn: float = 5.0, cost_fp: f
     return _long(spark, rows)
 
 
-# Fifteen demographic personas: (id, gender, marital status, age range, city size, regions,
-# capital required, income ranges, schooling set). Income None means "not declared";
-# ranges are [lo, hi) with hi None for open.
-HIGHER_EDUCATION = ["INCOMPLETE_HIGHER_EDUCATION", "COMPLETE_HIGHER_EDUCATION", "INCOMPLETE_POST_GRADUATE",
-                    "INCOMPLETE_MASTER", "INCOMPLETE_DOCTORATE", "COMPLETE_POST_GRADUATE", "COMPLETE_MASTER",
-                    "COMPLETE_DOCTORATE"]
-ELEMENTARY = ["INCOMPLETE_ELEMENTARY", "COMPLETE_ELEMENTARY"]
-LOW_OR_UNDECLARED = [(0, 1000), None]
+HIGHER_EDUCATION = SCHOOLING_ORDER[SCHOOLING_ORDER.index("INCOMPLETE_HIGHER_EDUCATION"):]
+ANY_INCOME = [None, (0, None)]
+# Fifteen personas by stage of life and size of the city, after three for the well-off of the
+# leading cities: (name, gender, marital status, age range, city size, regions, leading city
+# required, income ranges, schooling). Income None means "not declared"; ranges are [lo, hi) with
+# hi None for open. The first rule that fits a customer counts.
 PERSONAS = [
-    ("0", "FEMALE", "MARRIED", (25, None), "pequeno", ["Nordeste"], False, LOW_OR_UNDECLARED, None),
-    ("1", "FEMALE", "SINGLE", (None, 24), "medio", ["Sudeste"], False, [(1000, None)], None),
-    ("2", "FEMALE", "SINGLE", (35, None), "grande", ["Nordeste"], True, [(1000, None)], None),
-    ("3", "FEMALE", "SINGLE", (35, None), "medio", ["Sul"], False, [(2000, None)], HIGHER_EDUCATION),
-    ("4", "MALE", "SINGLE", (None, 24), "grande", ["Norte", "Centro-Oeste"], True, [(1000, None)], None),
-    ("5", "FEMALE", "MARRIED", (25, None), "grande", ["Sudeste"], True, LOW_OR_UNDECLARED + [(3000, None)], None),
-    ("6", "MALE", "SINGLE", (25, 34), "medio", ["Nordeste"], False, LOW_OR_UNDECLARED, HIGHER_EDUCATION),
-    ("7", "MALE", "SINGLE", (25, None), "pequeno", ["Nordeste"], False, [(1000, None)], ELEMENTARY),
-    ("8", "FEMALE", "SINGLE", (None, 24), "pequeno", None, False, LOW_OR_UNDECLARED, None),
-    ("9", "MALE", "SINGLE", (25, 34), "medio", ["Norte"], False, [(1000, None)], None),
-    ("10", "FEMALE", "SINGLE", (None, 24), "pequeno", ["Nordeste"], False, [(1000, 2000)], None),
-    ("11", "MALE", "SINGLE", (None, 24), "pequeno", ["Nordeste"], False, LOW_OR_UNDECLARED, None),
-    ("12", "FEMALE", "SINGLE", (35, None), "pequeno", ["Nordeste"], False, [(1000, 2000)], ELEMENTARY),
-    ("13", "MALE", "SINGLE", (25, None), "medio", ["Centro-Oeste"], False, LOW_OR_UNDECLARED + [(3000, None)], None),
-    ("14", "MALE", "MARRIED", (35, None), "pequeno", None, False, [(2000, None)], None),
+    ("graduate woman, leading city", "FEMALE", "SINGLE", (25, None), "grande", None, True, [(3000, None)], HIGHER_EDUCATION),
+    ("graduate man, leading city", "MALE", "SINGLE", (25, None), "grande", None, True, [(3000, None)], HIGHER_EDUCATION),
+    ("wealthy wife, southern leading city", "FEMALE", "MARRIED", (30, None), "grande", ["Sudeste", "Sul"], True,
+     [(5000, None)], None),
+    ("single woman, city", "FEMALE", "SINGLE", (18, None), "grande", None, False, ANY_INCOME, None),
+    ("single woman, mid-sized town", "FEMALE", "SINGLE", (18, None), "medio", None, False, ANY_INCOME, None),
+    ("single woman, small town", "FEMALE", "SINGLE", (18, None), "pequeno", None, False, ANY_INCOME, None),
+    ("single man, city", "MALE", "SINGLE", (18, None), "grande", None, False, ANY_INCOME, None),
+    ("single man, mid-sized town", "MALE", "SINGLE", (18, None), "medio", None, False, ANY_INCOME, None),
+    ("single man, small town", "MALE", "SINGLE", (18, None), "pequeno", None, False, ANY_INCOME, None),
+    ("wife, city", "FEMALE", "MARRIED", (18, None), "grande", None, False, ANY_INCOME, None),
+    ("wife, mid-sized town", "FEMALE", "MARRIED", (18, None), "medio", None, False, ANY_INCOME, None),
+    ("wife, small town", "FEMALE", "MARRIED", (18, None), "pequeno", None, False, ANY_INCOME, None),
+    ("husband, city", "MALE", "MARRIED", (18, None), "grande", None, False, ANY_INCOME, None),
+    ("husband, mid-sized town", "MALE", "MARRIED", (18, None), "medio", None, False, ANY_INCOME, None),
+    ("husband, small town", "MALE", "MARRIED", (18, None), "pequeno", None, False, ANY_INCOME, None),
 ]
 REGION_NAMES = {"CENTRO-OESTE": "Centro-Oeste", "NORDESTE": "Nordeste", "NORTE": "Norte", "SUDESTE": "Sudeste",
                 "SUL": "Sul"}
@@ -292,14 +292,14 @@ def _persona_condition(rule) -> Column:
 
 
 def persona_segments(spark: SparkSession, root: str, ref_date: str = "2025-01-01",
-                     localities: DataFrame | None = None) -> DataFrame:
-    """Persona of each customer's latest proposal by the first matching rule (null if none).
-
-    City size and capital status come from ``localities`` (nm_locality,
-    city_size, is_capital) when given. Otherwise city size is estimated from
-    the data as the tercile of the number of customers per locality (small,
-    medium, large) and the capital flag is unknown, so rules that require a
-    capital city do not match.
+                     localities: DataFrame | None = None, personas=PERSONAS) -> DataFrame:
+    """Persona of each customer's latest proposal by the first matching rule of ``personas`` (null if none).
+
+    City size and whether a city leads its state come from ``localities``
+    (nm_locality, city_size, is_capital) when given. Otherwise both are
+    estimated from the data: size as the tercile of the number of customers per
+    locality (small, medium, large), and the locality with most customers of a
+    state as its leading one.
     """
     p = PR.latest_proposals(spark, root)
     ref = F.to_date(F.lit(ref_date))
@@ -308,19 +308,24 @@ def persona_segments(spark: SparkSession, root: str, ref_date: str = "2025-01-01
                     F.floor(F.datediff(ref, "dt_birth") / 365.25).alias("age"),
                     PR.region(F.col("ds_state_abbreviation")).alias("_r"),
                     F.when(F.col("vl_renda_declarada") > 0, F.col("vl_renda_declarada")).alias("income"),
-                    F.col("ds_schooling").alias("schooling"), "nm_locality")
+                    F.col("ds_schooling").alias("schooling"), "nm_locality",
+                    F.col("ds_state_abbreviation").alias("state"))
     names = F.create_map(*[x for k, v in REGION_NAMES.items() for x in (F.lit(k), F.lit(v))])
     base = base.withColumn("region", names[F.col("_r")]).drop("_r")
     if localities is None:
         counts = base.groupBy("nm_locality").agg(F.count(F.lit(1)).alias("n")).filter(F.col("nm_locality").isNotNull())
         edges = quantile_row(counts, "n", [1 / 3, 2 / 3], ["t1", "t2"]).drop("n")
-        localities = with_scalars(counts, edges).select(
+        leading = (base.filter("nm_locality IS NOT NULL AND state IS NOT NULL").groupBy("state", "nm_locality")
+                   .agg(F.count(F.lit(1)).alias("n")).groupBy("state")
+                   .agg(F.max_by("nm_locality", F.struct("n", "nm_locality")).alias("nm_locality"))
+                   .select("nm_locality", F.lit(True).alias("is_capital")).distinct())
+        localities = with_scalars(counts, edges).join(leading, "nm_locality", "left").select(
             "nm_locality", band(F.col("n"), [(F.col("n") <= F.col("t1"), "pequeno"),
                                              (F.col("n") <= F.col("t2"), "medio")], "grande").alias("city_size"),
-            F.lit(None).cast("boolean").alias("is_capital"))
+            F.coalesce("is_capital", F.lit(False)).alias("is_capital"))
     x = base.join(localities.select("nm_locality", "city_size", "is_capital"), "nm_locality", "left")
     persona = None
-    for rule in PERSONAS:
+    for rule in personas:
         cond = _persona_condition(rule)
         persona = F.when(cond, F.lit(rule[0])) if persona is None else persona.when(cond, F.lit(rule[0]))
     return x.select("cpf", "gender", "marital", "age", "region", "city_size", "income", persona.alias("persona"))

@@ -138,23 +138,34 @@ def write_curated(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.select(*CURATED_COLUMNS).write.mode(mode).partitionBy("day").parquet(path)
 
 
-def merge_new_loads(spark: SparkSession, curated_path: str, new_rows: DataFrame) -> DataFrame:
-    """Upsert newly loaded raw rows (common layout) into a curated table on disk.
-
-    Only the day partitions touched by the new rows are rewritten (dynamic
-    partition overwrite). The merge is idempotent: running it again with the
-    same rows, for instance after a stop, yields the same table, because the
-    latest version per key is recomputed from existing and new rows together.
-    Returns the merged partitions.
+def stored_transactions(table: DataFrame) -> DataFrame:
+    """The transactions of a curated table that was merged into (see ``merge_new_loads``)."""
+    return table.filter(F.col("id_transaction").isNotNull())
+
+
+def merge_new_loads(curated: DataFrame, curated_path: str, new_rows: DataFrame) -> DataFrame:
+    """Upsert newly loaded raw rows (common layout) into ``curated``, the table stored at ``curated_path``.
+
+    Rewritten are the event days of the new rows and the days that hold an older
+    version of them, as a correction may move a transaction to another day. The
+    merge is idempotent: running it again with the same rows, for instance after
+    a stop, yields the same table, because the latest version per key is
+    recomputed from existing and new rows together.
+
+    A day that loses its last transaction keeps one row without an id, since only
+    days with rows are overwritten; ``stored_transactions`` leaves such rows out.
+    Returns the rewritten days.
     """
     incoming = latest_versions(new_rows.filter(usable()).drop("ds_nome_estabelecimento")) \
-        .withColumn("day", F.to_date("dt_autorizacao"))
-    days = incoming.select("day").distinct()
-    existing = spark.read.parquet(curated_path).join(days, "day", "left_semi")
-    both = existing.select(*CURATED_COLUMNS).unionByName(incoming.select(*CURATED_COLUMNS))
-    merged = latest_versions(both.drop("day")).withColumn("day", F.to_date("dt_autorizacao"))
-    # Cut the lineage to the files about to be replaced before overwriting them.
-    merged = merged.select(*CURATED_COLUMNS).checkpoint(eager=True)
+        .withColumn("day", F.to_date("dt_autorizacao")).select(*CURATED_COLUMNS).checkpoint(eager=True)
+    keys = ["brand", "id_transaction"]
+    moved = curated.join(incoming.select(*keys), keys, "left_semi").select("day")
+    days = incoming.select("day").union(moved).distinct().checkpoint(eager=True)
+    existing = stored_transactions(curated).join(days, "day", "left_semi").select(*CURATED_COLUMNS)
+    merged = latest_versions(existing.unionByName(incoming).drop("day")) \
+        .withColumn("day", F.to_date("dt_autorizacao")).select(*CURATED_COLUMNS).checkpoint(eager=True)
+    emptied = days.join(merged.select("day").distinct(), "day", "left_anti")
+    merged = merged.unionByName(emptied, allowMissingColumns=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(curated_path))
     return merged

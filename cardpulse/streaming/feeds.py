@@ -6,8 +6,9 @@ Each micro-batch (``foreachBatch``) is merged idempotently:
 * rows missing id, customer or event time go to a quarantine folder written
   per batch id (a replayed batch overwrites its own folder);
 * the curated table keeps the latest load of each (brand, transaction); only
-  the event days touched by the batch are rewritten (dynamic partition
-  overwrite), recomputed from existing and new rows together;
+  the event days that the batch touches, or moves a transaction away from, are
+  rewritten (dynamic partition overwrite), recomputed from existing and new
+  rows together;
 * the daily spend table is recomputed for those same days from the curated
   table and overwritten per day partition.
 
@@ -20,16 +21,16 @@ event day whenever they arrive.
 
 from __future__ import annotations
 
+import hashlib
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardpulse.session import ensure_checkpoint_dir
-from cardpulse.sources.authorizations import (CURATED_COLUMNS, latest_versions, normalise_brand_a,
-                                              normalise_brand_b, quarantine_reason, usable)
+from cardpulse.sources.authorizations import (merge_new_loads, normalise_brand_a, normalise_brand_b, quarantined,
+                                              stored_transactions)
 from cardpulse.sources.schemas import AUTH_BRAND_A, AUTH_BRAND_B
 from cardpulse.sources.tables import table_path
 
@@ -56,7 +57,7 @@ def _status(spark: SparkSession, location: str) -> str | None:
     return "folder" if files.getFileStatus(path).isDirectory() else "file"
 
 
-def feed_stream(spark: SparkSession, location: str, schema: T.StructType, max_files: int = 1) -> DataFrame:
+def feed_stream(spark: SparkSession, location: str, schema: T.StructType, max_files: int = 1000) -> DataFrame:
     """File stream of one feed: a folder of Parquet files, or one file (its folder filtered to it)."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
     if _status(spark, location) == "folder":
@@ -72,11 +73,16 @@ def authorization_streams(spark: SparkSession, root: str) -> DataFrame:
 
 
 class StreamLayout:
-    """Folders of one streaming pipeline: query checkpoint, curated, daily and quarantine tables."""
+    """Folders of one streaming pipeline: query checkpoint, curated, daily and quarantine tables.
 
-    def __init__(self, spark: SparkSession, base: str | None = None, name: str = "authorizations"):
+    Without a ``base``, a pipeline over the feeds in ``root`` has its own folder below the session's
+    checkpoint folder, the same on every run, so a later run resumes where the last one stopped.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, base: str | None = None, name: str = "authorizations"):
         if base is None:
-            base = os.path.join(ensure_checkpoint_dir(spark), "streams", f"{name}-{uuid.uuid4().hex[:8]}")
+            feeds = hashlib.sha256(root.encode()).hexdigest()[:16]
+            base = os.path.join(ensure_checkpoint_dir(spark), "streams", f"{name}-{feeds}")
         self.base = base
         self.checkpoint = os.path.join(base, "checkpoint")
         self.curated = os.path.join(base, "curated")
@@ -94,22 +100,13 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
 def merge_batch(spark: SparkSession, layout: StreamLayout, rows: DataFrame, batch_id: int,
                 with_daily: bool) -> None:
     """Idempotent merge of one micro-batch into the curated (and daily) tables."""
-    bad = rows.filter(~usable()).withColumn("reason", quarantine_reason())
-    bad.write.mode("overwrite").parquet(os.path.join(layout.quarantine, f"batch={batch_id}"))
-    new = latest_versions(rows.filter(usable()).drop("ds_nome_estabelecimento")) \
-        .withColumn("day", F.to_date("dt_autorizacao")).checkpoint(eager=True)
-    days = new.select("day").distinct()
-    existing = _read_or_empty(spark, layout.curated, CURATED_SCHEMA).join(days, "day", "left_semi")
-    both = existing.select(*CURATED_COLUMNS).unionByName(new.select(*CURATED_COLUMNS))
-    merged = latest_versions(both.drop("day")).withColumn("day", F.to_date("dt_autorizacao")) \
-        .select(*CURATED_COLUMNS).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(layout.curated))
+    quarantined(rows).write.mode("overwrite").parquet(os.path.join(layout.quarantine, f"batch={batch_id}"))
+    merged = merge_new_loads(_read_or_empty(spark, layout.curated, CURATED_SCHEMA), layout.curated, rows)
     if with_daily:
         daily = merged.filter(F.col("is_valid")).groupBy("brand", F.col("day").alias("dia")).agg(
             F.count(F.lit(1)).alias("transacoes"), F.sum("vl_real").alias("spending"),
             F.count_distinct("nr_cpf").alias("clientes"))
-        touched = days.select(F.col("day").alias("dia"))
+        touched = merged.select(F.col("day").alias("dia")).distinct()
         # days whose every transaction became invalid must be emptied, not left stale
         empty_days = touched.join(daily.select("dia").distinct(), "dia", "left_anti")
         placeholder = empty_days.select(F.lit(None).cast("string").alias("brand"), F.lit(0).cast("long").alias("transacoes"),
@@ -133,16 +130,16 @@ def run_authorization_stream(spark: SparkSession, root: str, layout: StreamLayou
 
 def streaming_transaction_upsert(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Curated table after streaming both feeds: latest version of each transaction."""
-    layout = StreamLayout(spark, base, "upsert")
+    layout = StreamLayout(spark, root, base, "upsert")
     run_authorization_stream(spark, root, layout, with_daily=False)
-    cur = _read_or_empty(spark, layout.curated, CURATED_SCHEMA)
+    cur = stored_transactions(_read_or_empty(spark, layout.curated, CURATED_SCHEMA))
     return cur.select("brand", "id_transaction", "nr_cpf", "conta_cartao", "dt_autorizacao", "dt_carga",
                       "vl_real", "vl_limite_disp", "is_valid")
 
 
 def streaming_daily_spend(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Daily valid spend, transactions and customers per brand, maintained from the streams."""
-    layout = StreamLayout(spark, base, "daily")
+    layout = StreamLayout(spark, root, base, "daily")
     run_authorization_stream(spark, root, layout, with_daily=True)
     d = _read_or_empty(spark, layout.daily, DAILY_SCHEMA).filter(F.col("brand").isNotNull())
     return d.select("brand", "dia", "transacoes", "spending", "clientes")

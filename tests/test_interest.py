@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardpulse.plans import interest as I
+from cardpulse.plans.products import views
 
 
 def test_random_split_is_exact_and_repeatable(spark, odd_root):
@@ -52,6 +53,10 @@ def test_decision_rules_leaf_rates(spark, odd_root):
     assert 2 <= len(rows) <= 8
     assert sum(r["n"] for r in rows) == n
     assert all(r["prediction"] == int(r["rate"] >= 0.5) for r in rows)
+    seen = views(spark, odd_root).cache()
+    for r in rows:
+        n, rate = seen.filter(r["rule"]).agg(F.count(F.lit(1)), F.avg("interested")).first()
+        assert n == r["n"] and rate == pytest.approx(r["rate"])
 
 
 def test_logit_report_terms(spark, odd_root):

@@ -4,7 +4,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from cardpulse.sources.authorizations import load_authorizations, valid_transactions
+from cardpulse.sources.authorizations import (load_authorizations, merge_new_loads, stored_transactions,
+                                              valid_transactions)
 from cardpulse.streaming import feeds
 from tests.conftest import assert_rows_equal
 
@@ -52,6 +53,25 @@ def test_stream_daily_survives_restart(spark, odd_root, tmp_path):
     assert_rows_equal(_rows(again, cols), _rows(want, cols))
 
 
+def test_correction_moves_a_transaction_to_another_day(spark, tmp_path):
+    path = str(tmp_path / "curated")
+
+    def merge(*loads):
+        rows = spark.createDataFrame(
+            [("A", i, "1", "c", event, load, value, 1.0, "m", "shop", True) for i, event, load, value in loads],
+            "brand string, id_transaction string, nr_cpf string, conta_cartao string, dt_autorizacao string, "
+            "dt_carga string, vl_real double, vl_limite_disp double, ds_mcc string, ds_nome_estabelecimento string, "
+            "is_valid boolean").withColumns({c: F.col(c).cast("timestamp_ntz") for c in ("dt_autorizacao", "dt_carga")})
+        merge_new_loads(feeds._read_or_empty(spark, path, feeds.CURATED_SCHEMA), path, rows)
+        table = stored_transactions(spark.read.schema(feeds.CURATED_SCHEMA).parquet(path))
+        return sorted((r["id_transaction"], str(r["day"]), r["vl_real"]) for r in table.collect())
+
+    merge(("t1", "2024-03-01 10:00:00", "2024-03-02", 5.0), ("t2", "2024-03-05 10:00:00", "2024-03-06", 7.0))
+    moved = [("t1", "2024-03-03", 6.0), ("t2", "2024-03-05", 7.0)]
+    assert merge(("t1", "2024-03-03 09:00:00", "2024-03-04", 6.0)) == moved
+    assert merge(("t1", "2024-03-01 10:00:00", "2024-03-02", 5.0)) == moved  # an older load changes nothing
+
+
 def test_stored_folders_are_found_by_their_uri(spark, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "feed.parquet"))
     assert feeds.feed_stream(spark, f"file://{tmp_path}/feed.parquet", spark.range(1).schema).isStreaming
