@@ -1,13 +1,11 @@
-"""Removal of passages that an earlier document already holds, by winnowing over line hashes.
+"""Removal of passages that an earlier place already holds, by hashes over windows of lines.
 
-Every window of consecutive lines with at least ``min_words`` words gives one
-fingerprint, the line with the smallest hash. Two documents that share such a
-passage therefore share a fingerprint. Each fingerprint is joined to the place
-where it occurs first; from there the match is extended line by line in both
-directions, and the later copy of every matching run of ``min_words`` words or
-more is deleted.
+A window is the shortest run of lines with ``min_words`` words or more that begins at a
+line, or that ends at one. Its fingerprint is a hash of all its lines. Every line of a
+longer run lies in such a window within the run, so a line is part of a repeated passage
+exactly if one of its windows occurs at an earlier place; then it is deleted.
 
-Each occurrence is joined with the first one only, so the work grows with the
+Each occurrence of a window is joined with the first one only, so the work grows with the
 number of lines even when one passage stands in a third of all documents. The
 first occurrence is the one with the smallest document id, then line number; a
 passage that repeats within one document is deleted there from its second
@@ -21,7 +19,7 @@ returned as they are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardpulse.llm.common import WORDS, read_table, stored
@@ -41,29 +39,34 @@ def _line_table(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             .withColumn("start", F.sum("words").over(order) - F.col("words")))
 
 
+def _windows(lines: DataFrame, min_words: int) -> DataFrame:
+    """(doc, i, last, h): the windows of ``lines``, each once, with their first and last line."""
+    ahead = Window.partitionBy("doc").orderBy("start").rangeBetween(0, min_words - 1)
+    back = Window.partitionBy("doc").orderBy("end").rangeBetween(1 - min_words, 0)
+
+    def window(over: WindowSpec) -> Column:
+        return F.struct(F.min("i").over(over).alias("i"), F.max("i").over(over).alias("last"),
+                        F.xxhash64(F.collect_list("h").over(over)).alias("h"), F.sum("words").over(over).alias("covered"))
+
+    both = (lines.withColumn("end", F.col("start") + F.col("words"))
+            .select("doc", "words", window(ahead).alias("ahead"), window(back).alias("back")))
+    # a window that falls short without its last line is also the one that begins at its first line
+    own = F.when(F.col("back.covered") - F.col("words") >= min_words, F.col("back"))
+    return (both.select("doc", F.explode(F.array("ahead", own)).alias("w"))
+            .filter(F.col("w.covered") >= min_words).select("doc", "w.i", "w.last", "w.h"))
+
+
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    min_words: int = MIN_WORDS) -> DataFrame:
     """(doc, line, words, first_doc) of every line in a run that an earlier place holds as well."""
     lines = stored(_line_table(docs, id_col, text_col), "lines")
-    window = Window.partitionBy("doc").orderBy("start").rangeBetween(0, min_words - 1)
-    marks = (lines.withColumn("mark", F.min(F.struct("h", "i")).over(window))
-             .withColumn("covered", F.sum("words").over(window))
-             .filter(F.col("covered") >= min_words)
-             .select("doc", "mark.h", "mark.i").distinct())
-    marks = stored(marks, "fingerprints")
-    first = marks.groupBy("h").agg(F.min(F.struct("doc", "i")).alias("first"), F.count(F.lit(1)).alias("n"))
-    matches = (marks.join(first.filter("n > 1"), "h")
+    windows = stored(_windows(lines, min_words), "fingerprints")
+    first = windows.groupBy("h").agg(F.min(F.struct("doc", "i")).alias("first"), F.count(F.lit(1)).alias("n"))
+    repeats = (windows.join(first.filter("n > 1"), "h")
                .filter((F.col("doc") != F.col("first.doc")) | (F.col("i") != F.col("first.i")))
-               .select("doc", F.col("first.doc").alias("first_doc"), (F.col("i") - F.col("first.i")).alias("shift"))
-               .distinct())
-    aligned = lines.join(matches, "doc").withColumn("first_i", F.col("i") - F.col("shift"))
-    earlier = lines.select(F.col("doc").alias("first_doc"), F.col("i").alias("first_i"), "h")
-    same = aligned.join(earlier, ["first_doc", "first_i", "h"]).select("doc", "line", "words", "i", "first_doc", "shift")
-    pair = Window.partitionBy("doc", "first_doc", "shift")
-    runs = same.withColumn("run", F.col("i") - F.row_number().over(pair.orderBy("i")))
-    return (runs.withColumn("run_words", F.sum("words").over(Window.partitionBy("doc", "first_doc", "shift", "run")))
-            .filter(F.col("run_words") >= min_words)
-            .groupBy("doc", "line").agg(F.min("first_doc").alias("first_doc"), F.min("words").alias("words")))
+               .select("doc", F.col("first.doc").alias("first_doc"), F.explode(F.sequence("i", "last")).alias("i"))
+               .groupBy("doc", "i").agg(F.min("first_doc").alias("first_doc")))
+    return lines.join(repeats, ["doc", "i"]).select("doc", "line", "words", "first_doc")
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
