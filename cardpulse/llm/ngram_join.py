@@ -8,7 +8,8 @@ row per document with the smallest document id it is connected with.
 1. Documents with equal sets form a class, and its smallest id stands for all of them.
 2. Each class shows its ``SKETCH`` smallest hashes. Similar sets have three in four of them in
    common on average; a class that shares fewer than ``SHARED`` with any other has no partner
-   and is done. Sets no larger than the sketch are held to the exact 75 %.
+   and is done. Sets no larger than the sketch are held to the least number that a similar set
+   shows of them for certain (``shown_overlap``).
 3. The others do the same with ``LONG_SKETCH`` hashes, which now are ordered by how many
    classes hold them, rare ones first. A similar pair must meet in the rare part of that
    order, so only this part is searched. A passage that a third of all documents share is in
@@ -19,7 +20,8 @@ row per document with the smallest document id it is connected with.
    the largest of these components is compared with all classes of the others, in blocks, so
    that no link between components is missed and no shingle needs all its pairs.
 
-The sketches miss a similar pair with a probability below 1e-8, as binomial tails show.
+The sketches miss a similar pair of larger sets with a probability below 1e-8, as binomial tails
+show, and none with a set that is no larger than the sketch.
 
 Comparisons are exact. The sets to compare with one class form a prefix tree in the common
 order: the overlap found along a path is used for all sets that share it, and a branch is
@@ -130,12 +132,22 @@ def _sets(docs: DataFrame, sketch: int = SKETCH) -> DataFrame:
     return docs.mapInArrow(sets, "doc_id long, n_shingles long, digest binary, sketch array<long>")
 
 
+def shown_overlap(n: Column, sketch: int) -> Column:
+    """The fewest shingles that a set of ``n`` <= ``sketch`` has in common with the sketch of a similar set.
+
+    The overlap is 3/4 n or more. A set of m > ``sketch`` hides m - ``sketch`` of its shingles, which leaves at least
+    3/7 (n + m) - (m - ``sketch``), and m is at most 4/3 n.
+    """
+    return F.least(F.ceil(n * 0.75), sketch - F.floor(n / 3))
+
+
 def _shared_shingles(sets: DataFrame, sketch: int, shared: int) -> DataFrame:
     """(doc_id, key, holders, n_keys, needed) of the sketched shingles that several of ``sets`` hold, for sets with
     enough of them to have a partner."""
     shown = sets.select("doc_id", "n_shingles", F.explode("sketch").alias("key"))
     common = shown.groupBy("key").agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1")
-    needed = F.when(F.col("n_shingles") <= sketch, F.ceil(F.col("n_shingles") * 0.75)).otherwise(shared).cast("int")
+    size = F.col("n_shingles")
+    needed = F.when(size <= sketch, shown_overlap(size, sketch)).otherwise(shared).cast("int")
     keys = stored(shown.join(common, "key").select("doc_id", "key", "holders", needed.alias("needed"),
                                                    F.least("n_shingles", F.lit(sketch)).alias("n_keys")), "shared-shingles")
     enough = keys.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.max("needed").alias("least")).filter("n >= least")
