@@ -4,8 +4,8 @@ The patterns of all rules are compiled together: a nondeterministic automaton fr
 parsed pattern, a deterministic one by subset construction, minimised, and written as
 one transition array. A text is read once, byte by byte, whatever the number of rules.
 Where the automaton reports the end of a match, the rule's reversed automaton finds its
-start and its forward one the longest end. Matches of a rule don't overlap: the search
-for it goes on behind the last one.
+start and its forward one the longest end, which takes in what the rule names as following.
+Matches of a rule don't overlap: the search for it goes on behind the last one.
 
 The first match to end is taken. That is the leftmost match for rules in which no match
 can start inside another one and end before it, as holds for all rules here.
@@ -33,12 +33,18 @@ from cardpulse.llm.common import read_table
 
 
 class SecretRule(NamedTuple):
-    """A kind of secret: matches of ``pattern`` whose ``group`` has ``least`` bytes or more."""
+    """A kind of secret: matches of ``pattern`` whose ``group`` has ``least`` bytes or more, with the text behind them
+    that matches ``rest``."""
 
     kind: str
     pattern: str
     group: int = 0
     least: int = 0
+    rest: str = ""
+
+    @property
+    def whole(self) -> str:
+        return f"{self.pattern}({self.rest})?" if self.rest else self.pattern
 
 
 #: Lengths are checked after the match, as a short match still uses up its characters. Runs of
@@ -50,10 +56,17 @@ BASE_RULES = (
     SecretRule("access", r"AKIA[A-Z0-9]+", 0, 16),
     SecretRule("hex", r"[0-9a-f]{32,}"),
 )
+#: A private key goes on to its END line, whatever quotes, indents or header lines are in between, but not past
+#: another line of five dashes. If the END line is missing, the key is what follows in long base64 lines, the last of
+#: which may be short.
+_BREAK = r"""([\x00-\x20"'>,]|\\[nrt])+"""
+_HEADERS = rf"({_BREAK}(Proc-Type|DEK-Info):[\x20-\x5b\x5d-~]*)*"
+KEY_BODY = (r"(-{0,4}[\x00-,.-\xff])*-----END [A-Z ]*PRIVATE KEY-----"
+            rf"|{_HEADERS}({_BREAK}[A-Za-z0-9+/]{{32,}}=*)+((\r?\n|\\n)[\x20>]*[A-Za-z0-9+/]+=*)?")
 MORE_RULES = (
     SecretRule("github", r"gh[pousr]_[A-Za-z0-9]+", 0, 40),
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]+", 0, 15),
-    SecretRule("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", rest=KEY_BODY),
 )
 RULES = BASE_RULES + MORE_RULES
 
@@ -181,9 +194,9 @@ class Scanner:
     def __init__(self, rules: Sequence[SecretRule]) -> None:
         self.rules = rules
         self.all = compile_rules([r.pattern for r in rules], anywhere=True)
-        self.forward = [compile_rules([r.pattern], anywhere=False) for r in rules]
+        self.forward = [compile_rules([r.whole], anywhere=False) for r in rules]
         self.backward = [compile_rules([r.pattern], anywhere=False, backwards=True) for r in rules]
-        self.exact = [re.compile(r.pattern.encode()) for r in rules]
+        self.exact = [re.compile(r.whole.encode()) for r in rules]
 
     @staticmethod
     def _farthest(automaton: Automaton, data: Iterable[int]) -> int:
