@@ -17,6 +17,9 @@ resumes from the last committed batch; a batch that ran partly before the
 stop is replayed and, the merges being idempotent, neither loses nor
 double-counts rows. Late rows (loads weeks after the event) land in their
 event day whenever they arrive.
+
+Feeds must grow by new files: a file that was read once is not read again, even if it is
+replaced under the same name. A new ``base`` reads everything from the start.
 """
 
 from __future__ import annotations
