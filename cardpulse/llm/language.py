@@ -8,8 +8,9 @@ statistics give the shortest code. The score is that language's posterior probab
 when all languages are equally likely beforehand.
 
 The trees are fitted on at most ``per_language`` labelled texts of each language,
-those with the smallest hash of their id among texts of ``TRAIN_CHARS`` length, so the
-sample is bounded and the same in every run. They are flattened into one array from
+those with the smallest hash of their id, texts of ``TRAIN_CHARS`` length first, so the
+sample is bounded and the same in every run. Other texts only fill it up, longer ones with
+their beginning, so that every labelled language is learnt. They are flattened into one array from
 context and byte to the costs in all languages, a few MB in size, and every text is
 scored as a whole.
 
@@ -108,12 +109,12 @@ def identify(trees: ContextTrees, text: str | None) -> tuple[str, float]:
 def train_context_trees(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                         per_language: int = PER_LANGUAGE) -> ContextTrees:
     """Trees from a bounded sample of the rows of ``labelled`` that have a language and a text."""
-    fit = labelled.filter(F.col(lang_col).isNotNull() & F.length(text_col).between(*TRAIN_CHARS))
-    order = Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), id_col)
-    ids = [r[0] for r in fit.select(id_col, lang_col).withColumn("_n", F.row_number().over(order))
-           .filter(F.col("_n") <= per_language).select(id_col).collect()]
+    fit = labelled.filter(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
+    order = Window.partitionBy(lang_col).orderBy("_other", F.xxhash64(id_col), id_col)
+    ids = [r[0] for r in fit.select(id_col, lang_col, (~F.length(text_col).between(*TRAIN_CHARS)).alias("_other"))
+           .withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= per_language).select(id_col).collect()]
     texts: dict[str, list[str]] = {}
-    for lang, text in fit.filter(F.col(id_col).isin(ids)).select(lang_col, text_col).collect():
+    for lang, text in fit.filter(F.col(id_col).isin(ids)).select(lang_col, F.substring(text_col, 1, TRAIN_CHARS[1])).collect():
         texts.setdefault(lang, []).append(text)
     return fit_context_trees(texts)
 
