@@ -1,8 +1,8 @@
 """Target/control campaign analyses over the curated authorisation feed.
 
 Every job starts from the same two inputs: the cleaned member list (one row
-per (cpf, grupo)) and the current, valid transactions of both brands. The
-transaction side is always aggregated to one row per customer (or per
+per (cpf, grupo)) and the current, valid transactions of both brands, of which
+only the days in question are read from the stored table. The transaction side is always aggregated to one row per customer (or per
 customer and day) before it meets the member list, so a very active customer
 is a single row by the time it is joined.
 """
@@ -22,6 +22,7 @@ from cardpulse.operators.joins import latest_per_key, with_scalars
 from cardpulse.operators.ordering import exact_quantiles, row_numbers, running_totals
 from cardpulse.session import ensure_checkpoint_dir
 from cardpulse.sources.authorizations import valid_transactions
+from cardpulse.sources.curated import stored_purchases
 from cardpulse.sources.members import CONTROL, TARGET, campaign_members
 from cardpulse.sources.tables import read_table
 
@@ -71,7 +72,7 @@ def conversion(members: DataFrame, tx: DataFrame, start: str, end: str) -> DataF
 def campaign_conversion(spark: SparkSession, root: str, start: str = CAMPAIGN_START,
                         end: str = CAMPAIGN_END) -> DataFrame:
     """Per member: converted in the window (0/1), distinct transactions, spend, account."""
-    return conversion(campaign_members(spark, root), valid_transactions(spark, root), start, end)
+    return conversion(campaign_members(spark, root), stored_purchases(spark, root), start, end)
 
 
 def lift_tests(conv: DataFrame) -> DataFrame:
@@ -114,7 +115,7 @@ def campaign_lift_tests(spark: SparkSession, root: str, start: str = CAMPAIGN_ST
 
 def _member_days(spark: SparkSession, root: str, start: str, end: str) -> DataFrame:
     """Per member (cpf, grupo) and window day: distinct transactions and spend."""
-    tx = valid_transactions(spark, root).filter(F.col("day").between(_d(start), _d(end)))
+    tx = stored_purchases(spark, root).filter(F.col("day").between(_d(start), _d(end)))
     per_day = tx.groupBy(F.col("nr_cpf").alias("cpf"), "day").agg(
         F.count_distinct("id_transaction").alias("tx"), F.sum("vl_real").alias("spend"))
     return per_day.join(campaign_members(spark, root), "cpf")
@@ -184,7 +185,7 @@ def _conversion_rate_by(df: DataFrame, keys) -> DataFrame:
 def campaign_prior_bands(spark: SparkSession, root: str, start: str = CAMPAIGN_START,
                          end: str = CAMPAIGN_END, lookback_days: int = 15) -> DataFrame:
     """Conversion by frequency, spend and median-limit bands of the look-back window before start."""
-    tx = valid_transactions(spark, root)
+    tx = stored_purchases(spark, root)
     conv = conversion(campaign_members(spark, root), tx, start, end)
     lb = tx.filter((F.col("day") >= F.date_sub(_d(start), lookback_days)) & (F.col("day") < _d(start)))
     act = lb.groupBy(F.col("nr_cpf").alias("cpf")).agg(
@@ -214,7 +215,7 @@ def recency_band(c):
 def campaign_recency_conversion(spark: SparkSession, root: str, start: str = CAMPAIGN_START,
                                 end: str = CAMPAIGN_END) -> DataFrame:
     """Conversion by days between the last purchase before the campaign and its start."""
-    tx = valid_transactions(spark, root)
+    tx = stored_purchases(spark, root)
     conv = conversion(campaign_members(spark, root), tx, start, end)
     last = tx.filter(F.col("day") < _d(start)).groupBy(F.col("nr_cpf").alias("cpf")) \
         .agg(F.max("day").alias("last_day"))
@@ -291,7 +292,7 @@ def rank_bin(rn, n, q: int):
 def uplift_by_decile(spark: SparkSession, root: str, start: str = CAMPAIGN_START, end: str = CAMPAIGN_END,
                      score_days: int = 90) -> DataFrame:
     """Transformed-outcome uplift by decile of spend in the days before the campaign."""
-    tx = valid_transactions(spark, root)
+    tx = stored_purchases(spark, root)
     conv = conversion(campaign_members(spark, root), tx, start, end)
     prior = tx.filter((F.col("day") >= F.date_sub(_d(start), score_days)) & (F.col("day") < _d(start))) \
         .groupBy(F.col("nr_cpf").alias("cpf")).agg(F.sum("vl_real").alias("score"))

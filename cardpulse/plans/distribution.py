@@ -19,6 +19,7 @@ from cardpulse.functions.tails import chi2_pvalue, t_pvalue
 from cardpulse.operators.joins import with_scalars
 from cardpulse.operators.ordering import average_rank_table, exact_quantiles, null_safe_join, quantile_row
 from cardpulse.sources.authorizations import valid_transactions
+from cardpulse.sources.curated import stored_purchases
 from cardpulse.sources.tables import read_table
 
 PSI_REF_MONTH = "2024-01"
@@ -179,7 +180,10 @@ def quantile_edges_row(df: DataFrame, value: str, q: int, prefix: str = "e") ->
 def population_stability(spark: SparkSession, root: str, ref_month: str = PSI_REF_MONTH,
                          new_month: str = PSI_NEW_MONTH) -> DataFrame:
     """PSI of valid brand-A amounts between two months, by reference-decile thresholds."""
-    v = valid_amounts(spark, root, ["A"]).select(F.date_format("day", "yyyy-MM").alias("m"), "vl_real")
+    months = [_d(f"{m}-01") for m in (ref_month, new_month)]
+    either = F.col("day").between(months[0], F.last_day(months[0])) | F.col("day").between(months[1], F.last_day(months[1]))
+    v = stored_purchases(spark, root).filter(either & (F.col("brand") == "A") & F.col("vl_real").isNotNull()) \
+        .select(F.date_format("day", "yyyy-MM").alias("m"), "vl_real")
     ref = v.filter(F.col("m") == ref_month)
     edges = quantile_edges_row(ref, "vl_real", 10)
     rb = with_scalars(ref, edges).withColumn(
@@ -213,7 +217,7 @@ def population_stability(spark: SparkSession, root: str, ref_month: str = PSI_RE
 
 def period_spend(spark: SparkSession, root: str, p1=PERIOD1, p2=PERIOD2) -> DataFrame:
     """Per customer active in either period: spend before (period 1) and after (period 2), 0 if none."""
-    tx = valid_transactions(spark, root)
+    tx = stored_purchases(spark, root)
     in1 = F.col("day").between(_d(p1[0]), _d(p1[1]))
     in2 = F.col("day").between(_d(p2[0]), _d(p2[1]))
     t = tx.filter(in1 | in2)

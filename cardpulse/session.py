@@ -53,3 +53,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(current)
     return sc.getCheckpointDir() or current
+
+
+def state_folder(spark: SparkSession, *parts: str) -> str:
+    """A folder for tables and stream positions that later sessions go on with.
+
+    It lies directly in the configured ``spark.checkpoint.dir``: the folder that Spark itself
+    checkpoints to has a random name in each session. Without that setting (local sessions
+    only) it lasts as long as the session.
+    """
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return "/".join([(configured or ensure_checkpoint_dir(spark)).rstrip("/"), *parts])

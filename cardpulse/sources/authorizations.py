@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardpulse.sources.tables import read_table
 
@@ -30,6 +31,14 @@ ROW_COLUMNS = ("brand", "id_transaction", "nr_cpf", "conta_cartao", "dt_autoriza
 CURATED_COLUMNS = ("brand", "id_transaction", "nr_cpf", "conta_cartao", "dt_autorizacao", "dt_carga", "day",
                    "vl_real", "vl_limite_disp", "ds_mcc", "is_valid")
 
+CURATED_SCHEMA = T.StructType([
+    T.StructField("brand", T.StringType()), T.StructField("id_transaction", T.StringType()),
+    T.StructField("nr_cpf", T.StringType()), T.StructField("conta_cartao", T.StringType()),
+    T.StructField("dt_autorizacao", T.TimestampNTZType()), T.StructField("dt_carga", T.TimestampNTZType()),
+    T.StructField("vl_real", T.DoubleType()), T.StructField("vl_limite_disp", T.DoubleType()),
+    T.StructField("ds_mcc", T.StringType()), T.StructField("is_valid", T.BooleanType()),
+    T.StructField("day", T.DateType())])
+
 
 def _all_true(*conds: Column) -> Column:
     """AND of the conditions where a null anywhere makes the result false."""
@@ -128,14 +137,15 @@ def valid_transactions(spark: SparkSession, root: str, brands: Sequence[str] = B
     return current_transactions(spark, root, brands, with_merchant).filter(F.col("is_valid"))
 
 
-def load_authorizations(spark: SparkSession, root: str) -> DataFrame:
-    """Curated table: latest version of each transaction of both brands, usable rows only."""
-    return current_transactions(spark, root).select(*CURATED_COLUMNS)
-
-
 def write_curated(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write the curated table partitioned by event day."""
-    df.select(*CURATED_COLUMNS).write.mode(mode).partitionBy("day").parquet(path)
+    """Write the curated table partitioned by event day; ``overwrite`` replaces only the days of ``df``.
+
+    Rows are dealt out by ranges of days and ids of equal size first: a task writes few days,
+    and a day too large for one task is written by several.
+    """
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.select(*CURATED_COLUMNS).repartitionByRange(width, "day", "id_transaction").write.mode(mode)
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
 
 
 def stored_transactions(table: DataFrame) -> DataFrame:
@@ -166,6 +176,5 @@ def merge_new_loads(curated: DataFrame, curated_path: str, new_rows: DataFrame)
         .withColumn("day", F.to_date("dt_autorizacao")).select(*CURATED_COLUMNS).checkpoint(eager=True)
     emptied = days.join(merged.select("day").distinct(), "day", "left_anti")
     merged = merged.unionByName(emptied, allowMissingColumns=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(curated_path))
+    write_curated(merged, curated_path)
     return merged

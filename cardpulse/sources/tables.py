@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from cardpulse.sources.schemas import SCHEMAS
 
@@ -25,3 +26,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(root, name))
+
+
+def path_status(spark: SparkSession, location: str) -> str | None:
+    """'folder' or 'file' at ``location`` in whichever file system it is on; None if nothing is there."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not files.exists(path):
+        return None
+    return "folder" if files.getFileStatus(path).isDirectory() else "file"
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The table at ``path``, empty if it was never written; a table that can't be read is an error."""
+    if path_status(spark, path) is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)

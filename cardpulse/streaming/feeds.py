@@ -31,19 +31,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardpulse.session import ensure_checkpoint_dir
-from cardpulse.sources.authorizations import (merge_new_loads, normalise_brand_a, normalise_brand_b, quarantined,
-                                              stored_transactions)
+from cardpulse.session import state_folder
+from cardpulse.sources.authorizations import (CURATED_SCHEMA, merge_new_loads, normalise_brand_a, normalise_brand_b,
+                                              quarantined, stored_transactions)
 from cardpulse.sources.schemas import AUTH_BRAND_A, AUTH_BRAND_B
-from cardpulse.sources.tables import table_path
-
-CURATED_SCHEMA = T.StructType([
-    T.StructField("brand", T.StringType()), T.StructField("id_transaction", T.StringType()),
-    T.StructField("nr_cpf", T.StringType()), T.StructField("conta_cartao", T.StringType()),
-    T.StructField("dt_autorizacao", T.TimestampNTZType()), T.StructField("dt_carga", T.TimestampNTZType()),
-    T.StructField("vl_real", T.DoubleType()), T.StructField("vl_limite_disp", T.DoubleType()),
-    T.StructField("ds_mcc", T.StringType()), T.StructField("is_valid", T.BooleanType()),
-    T.StructField("day", T.DateType())])
+from cardpulse.sources.tables import path_status, read_or_empty, table_path
 
 DAILY_SCHEMA = T.StructType([
     T.StructField("brand", T.StringType()), T.StructField("transacoes", T.LongType()),
@@ -51,19 +43,10 @@ DAILY_SCHEMA = T.StructType([
     T.StructField("dia", T.DateType())])
 
 
-def _status(spark: SparkSession, location: str) -> str | None:
-    """'folder' or 'file' at ``location`` in whichever file system it is on; None if nothing is there."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    if not files.exists(path):
-        return None
-    return "folder" if files.getFileStatus(path).isDirectory() else "file"
-
-
 def feed_stream(spark: SparkSession, location: str, schema: T.StructType, max_files: int = 1000) -> DataFrame:
     """File stream of one feed: a folder of Parquet files, or one file (its folder filtered to it)."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-    if _status(spark, location) == "folder":
+    if path_status(spark, location) == "folder":
         return reader.parquet(location)
     return reader.option("pathGlobFilter", os.path.basename(location)).parquet(os.path.dirname(location))
 
@@ -78,14 +61,14 @@ def authorization_streams(spark: SparkSession, root: str) -> DataFrame:
 class StreamLayout:
     """Folders of one streaming pipeline: query checkpoint, curated, daily and quarantine tables.
 
-    Without a ``base``, a pipeline over the feeds in ``root`` has its own folder below the session's
-    checkpoint folder, the same on every run, so a later run resumes where the last one stopped.
+    Without a ``base``, a pipeline over the feeds in ``root`` has its own folder in the configured checkpoint
+    folder, the same in every session, so a later run resumes where the last one stopped.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: str | None = None, name: str = "authorizations"):
         if base is None:
             feeds = hashlib.sha256(root.encode()).hexdigest()[:16]
-            base = os.path.join(ensure_checkpoint_dir(spark), "streams", f"{name}-{feeds}")
+            base = state_folder(spark, "streams", f"{name}-{feeds}")
         self.base = base
         self.checkpoint = os.path.join(base, "checkpoint")
         self.curated = os.path.join(base, "curated")
@@ -93,18 +76,11 @@ class StreamLayout:
         self.quarantine = os.path.join(base, "quarantine")
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The table at ``path``, empty if it was never written; a table that can't be read is an error."""
-    if _status(spark, path) is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
 def merge_batch(spark: SparkSession, layout: StreamLayout, rows: DataFrame, batch_id: int,
                 with_daily: bool) -> None:
     """Idempotent merge of one micro-batch into the curated (and daily) tables."""
     quarantined(rows).write.mode("overwrite").parquet(os.path.join(layout.quarantine, f"batch={batch_id}"))
-    merged = merge_new_loads(_read_or_empty(spark, layout.curated, CURATED_SCHEMA), layout.curated, rows)
+    merged = merge_new_loads(read_or_empty(spark, layout.curated, CURATED_SCHEMA), layout.curated, rows)
     if with_daily:
         daily = merged.filter(F.col("is_valid")).groupBy("brand", F.col("day").alias("dia")).agg(
             F.count(F.lit(1)).alias("transacoes"), F.sum("vl_real").alias("spending"),
@@ -135,7 +111,7 @@ def streaming_transaction_upsert(spark: SparkSession, root: str, base: str | Non
     """Curated table after streaming both feeds: latest version of each transaction."""
     layout = StreamLayout(spark, root, base, "upsert")
     run_authorization_stream(spark, root, layout, with_daily=False)
-    cur = stored_transactions(_read_or_empty(spark, layout.curated, CURATED_SCHEMA))
+    cur = stored_transactions(read_or_empty(spark, layout.curated, CURATED_SCHEMA))
     return cur.select("brand", "id_transaction", "nr_cpf", "conta_cartao", "dt_autorizacao", "dt_carga",
                       "vl_real", "vl_limite_disp", "is_valid")
 
@@ -144,5 +120,5 @@ def streaming_daily_spend(spark: SparkSession, root: str, base: str | None = Non
     """Daily valid spend, transactions and customers per brand, maintained from the streams."""
     layout = StreamLayout(spark, root, base, "daily")
     run_authorization_stream(spark, root, layout, with_daily=True)
-    d = _read_or_empty(spark, layout.daily, DAILY_SCHEMA).filter(F.col("brand").isNotNull())
+    d = read_or_empty(spark, layout.daily, DAILY_SCHEMA).filter(F.col("brand").isNotNull())
     return d.select("brand", "dia", "transacoes", "spending", "clientes")

@@ -4,8 +4,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from cardpulse.sources.authorizations import (load_authorizations, merge_new_loads, stored_transactions,
-                                              valid_transactions)
+from cardpulse.sources.authorizations import CURATED_SCHEMA, merge_new_loads, stored_transactions, valid_transactions
+from cardpulse.sources.curated import load_authorizations
+from cardpulse.sources.tables import path_status, read_or_empty
 from cardpulse.streaming import feeds
 from tests.conftest import assert_rows_equal
 
@@ -62,8 +63,8 @@ def test_correction_moves_a_transaction_to_another_day(spark, tmp_path):
             "brand string, id_transaction string, nr_cpf string, conta_cartao string, dt_autorizacao string, "
             "dt_carga string, vl_real double, vl_limite_disp double, ds_mcc string, ds_nome_estabelecimento string, "
             "is_valid boolean").withColumns({c: F.col(c).cast("timestamp_ntz") for c in ("dt_autorizacao", "dt_carga")})
-        merge_new_loads(feeds._read_or_empty(spark, path, feeds.CURATED_SCHEMA), path, rows)
-        table = stored_transactions(spark.read.schema(feeds.CURATED_SCHEMA).parquet(path))
+        merge_new_loads(read_or_empty(spark, path, CURATED_SCHEMA), path, rows)
+        table = stored_transactions(spark.read.schema(CURATED_SCHEMA).parquet(path))
         return sorted((r["id_transaction"], str(r["day"]), r["vl_real"]) for r in table.collect())
 
     merge(("t1", "2024-03-01 10:00:00", "2024-03-02", 5.0), ("t2", "2024-03-05 10:00:00", "2024-03-06", 7.0))
@@ -75,6 +76,6 @@ def test_correction_moves_a_transaction_to_another_day(spark, tmp_path):
 def test_stored_folders_are_found_by_their_uri(spark, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "feed.parquet"))
     assert feeds.feed_stream(spark, f"file://{tmp_path}/feed.parquet", spark.range(1).schema).isStreaming
-    assert feeds._status(spark, f"file://{tmp_path}/feed.parquet") == "folder"
-    assert feeds._status(spark, f"file://{tmp_path}/none") is None
-    assert feeds._read_or_empty(spark, f"file://{tmp_path}/none", spark.range(1).schema).isEmpty()
+    assert path_status(spark, f"file://{tmp_path}/feed.parquet") == "folder"
+    assert path_status(spark, f"file://{tmp_path}/none") is None
+    assert read_or_empty(spark, f"file://{tmp_path}/none", spark.range(1).schema).isEmpty()
