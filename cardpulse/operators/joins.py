@@ -60,3 +60,18 @@ def asof_backward(left: DataFrame, right: DataFrame, by: str, left_on: str, righ
     matched = matched.select(F.col("_k").alias(by), F.col("_t").alias(left_on), F.col("_rt").alias(right_on),
                              *right_cols)
     return left.join(matched, [by, left_on], "left")
+
+
+def interval_join(points: DataFrame, spans: DataFrame, keys: Sequence[str], day: str, start: str, end: str,
+                  bucket_days: int = 32) -> DataFrame:
+    """Each point with every span of the same ``keys`` whose days, both ends included, hold its ``day``.
+
+    Spans are dealt into buckets of days and meet only the points of the same bucket, so a
+    key with a long history is compared piece by piece.
+    """
+    def bucket(c: str) -> Column:
+        return F.floor(F.datediff(F.col(c), F.lit("1970-01-01").cast("date")) / bucket_days)
+
+    dealt = spans.withColumn("_bucket", F.explode(F.sequence(bucket(start), bucket(end))))
+    return (points.withColumn("_bucket", bucket(day)).join(dealt, [*keys, "_bucket"])
+            .filter(F.col(day).between(F.col(start), F.col(end))).drop("_bucket"))

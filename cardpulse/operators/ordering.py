@@ -50,35 +50,43 @@ def _parts(df: DataFrame, partitions: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def running_totals(df: DataFrame, order: Sequence[str], weights: dict[str, str | None], by: Sequence[str] = (),
-                   partitions: int | None = None) -> DataFrame:
-    """Add one inclusive running sum per entry of ``weights`` (output name →
-    weight column, None meaning 1 per row) in the order of ``order`` within
-    each ``by`` group.
+def _slices(df: DataFrame, order: Sequence[str], weights: Sequence[str | None], by: Sequence[str],
+            partitions: int | None) -> tuple[DataFrame, DataFrame]:
+    """Rows in slices of their order, and per slice and group what all slices before it hold.
 
-    The order columns should make rows unique within a group for the result
-    to be deterministic (tied rows are summed in an arbitrary order).
+    The rows carry their slice ``_pid`` and running sums ``_l0``, ``_l1``, … within slice and
+    group; the second table has the slice's own totals ``_t0``, … and those before it ``_o0``, ….
     """
     by, order = list(by), list(order)
-    n = _parts(df, partitions)
-    names = list(weights)
     keyed = df
-    for i, nm in enumerate(names):
-        w = weights[nm]
+    for i, w in enumerate(weights):
         keyed = keyed.withColumn(f"_w{i}", F.col(w) if w else F.lit(1).cast("long"))
-    ranged = keyed.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in by + order])
-    ranged = ranged.withColumn("_pid", F.spark_partition_id())
+    ranged = keyed.repartitionByRange(_parts(df, partitions), *[F.col(c).asc_nulls_first() for c in by + order])
+    local = ranged.withColumn("_pid", F.spark_partition_id())
     local_w = (Window.partitionBy("_pid", *by).orderBy(*[F.col(c).asc_nulls_first() for c in order])
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = ranged
-    for i in range(len(names)):
+    for i in range(len(weights)):
         local = local.withColumn(f"_l{i}", F.sum(f"_w{i}").over(local_w))
     ensure_checkpoint_dir(df.sparkSession)
     local = local.checkpoint(eager=True)
-    totals = local.groupBy("_pid", *by).agg(*[F.sum(f"_w{i}").alias(f"_t{i}") for i in range(len(names))])
+    totals = local.groupBy("_pid", *by).agg(*[F.sum(f"_w{i}").alias(f"_t{i}") for i in range(len(weights))])
     off_w = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_pid", *by, *[F.coalesce(F.sum(f"_t{i}").over(off_w), F.lit(0)).alias(f"_o{i}")
-                                           for i in range(len(names))])
+    return local, totals.select("*", *[F.coalesce(F.sum(f"_t{i}").over(off_w), F.lit(0)).alias(f"_o{i}")
+                                       for i in range(len(weights))])
+
+
+def running_totals(df: DataFrame, order: Sequence[str], weights: dict[str, str | None], by: Sequence[str] = (),
+                   partitions: int | None = None) -> DataFrame:
+    """Add one inclusive running sum per entry of ``weights`` (output name →
+    weight column, None meaning 1 per row) in the order of ``order`` within
+    each ``by`` group.
+
+    The order columns should make rows unique within a group for the result
+    to be deterministic (tied rows are summed in an arbitrary order).
+    """
+    by, names = list(by), list(weights)
+    local, totals = _slices(df, order, [weights[nm] for nm in names], by, partitions)
+    offsets = totals.drop(*[f"_t{i}" for i in range(len(names))])
     if not by:
         # one row per slice: bounded by the partition count
         joined = local.join(F.broadcast(offsets), "_pid")
@@ -134,6 +142,34 @@ def _clean_position(pos):
     return F.when(F.abs(pos - r) < F.lit(1e-9), r).otherwise(pos)
 
 
+def _picked_quantiles(local: DataFrame, totals: DataFrame, value: str, probs: Sequence[float],
+                      by: Sequence[str]) -> DataFrame:
+    """Quantiles of sliced rows: by..., ``p``, ``q`` and the group's size ``n``.
+
+    The totals tell in which slice an order statistic lies, so it is looked up among that
+    slice's rows alone and a huge group stays spread over its slices.
+    """
+    by = list(by)
+    sizes = totals.groupBy(*by).agg(F.sum("_t0").alias("n"))
+    pos = (sizes.select(*by, "n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
+           .withColumn("_pos", _clean_position((F.col("n") - 1) * F.col("p")))
+           .withColumn("_frac", F.col("_pos") - F.floor("_pos")))
+    ks = pos.select(*by, "p", "n", "_frac", F.explode(F.array(
+        F.struct(F.lit("lo").alias("which"), F.floor("_pos").cast("long").alias("k")),
+        F.struct(F.lit("hi").alias("which"), F.ceil("_pos").cast("long").alias("k")))).alias("s")) \
+        .select(*by, "p", "n", "_frac", "s.*")
+    spans = totals.select(*by, "_pid", "_o0", "_t0")
+    located = (null_safe_join(ks, spans, by) if by else ks.crossJoin(F.broadcast(spans))) \
+        .filter((F.col("_o0") <= F.col("k")) & (F.col("k") < F.col("_o0") + F.col("_t0"))) \
+        .withColumn("_at", F.col("k") - F.col("_o0")).drop("_o0", "_t0", "k")
+    rows = local.select(*by, "_pid", "_w0", "_l0", F.col(value).alias("_v"))
+    picked = null_safe_join(located, rows, ["_pid", *by]) \
+        .filter((F.col("_l0") - F.col("_w0") <= F.col("_at")) & (F.col("_at") < F.col("_l0")))
+    ends = picked.groupBy(*by, "p", "n", "_frac").agg(F.max(F.when(F.col("which") == "lo", F.col("_v"))).alias("_vlo"),
+                                                      F.max(F.when(F.col("which") == "hi", F.col("_v"))).alias("_vhi"))
+    return ends.select(*by, "p", (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("q"), "n")
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
                     partitions: int | None = None) -> DataFrame:
     """Quantiles with linear interpolation between order statistics.
@@ -142,34 +178,27 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     at position (n-1)·p: v[floor] + frac·(v[ceil] − v[floor]). Result columns:
     by..., ``p``, ``q``, and ``n``.
     """
+    local, totals = _slices(value_counts(df, value, by), [value], ["_c"], by, partitions)
+    return _picked_quantiles(local, totals, value, probs, by)
+
+
+def quantile_bins(df: DataFrame, value: str, bins: int, by: Sequence[str], order: Sequence[str],
+                  partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Rows with their quantile ``bin`` (from 1) within ``by`` groups, and the groups' ``edges`` (array of bins + 1 values).
+
+    A row is in the first bin whose upper edge reaches its value. ``value`` may not be null;
+    ``order`` breaks ties. Edges reach the rows through slice and group together, so the
+    rows of a huge group are never gathered.
+    """
     by = list(by)
-    vals = value_counts(df, value, by)
-    cum = running_total(vals, [value], "_c", by, "_cum", partitions) \
-        .withColumn("_before", F.col("_cum") - F.col("_c"))
-    sizes = cum.groupBy(*by).agg(F.max("_cum").alias("n"))
-    probs_arr = F.array(*[F.lit(float(p)) for p in probs])
-    pos = (sizes.select(*by, "n", F.explode(probs_arr).alias("p"))
-           .withColumn("_pos", _clean_position((F.col("n") - 1) * F.col("p")))
-           .withColumn("_lo", F.floor("_pos").cast("long"))
-           .withColumn("_hi", F.ceil("_pos").cast("long"))
-           .withColumn("_frac", F.col("_pos") - F.col("_lo")))
-    ks = pos.select(*by, "p", F.explode(F.array(
-        F.struct(F.lit("lo").alias("which"), F.col("_lo").alias("k")),
-        F.struct(F.lit("hi").alias("which"), F.col("_hi").alias("k")))).alias("s")) \
-        .select(*by, "p", "s.which", "s.k")
-    cond = (F.col("_before") <= F.col("k")) & (F.col("k") < F.col("_cum"))
-    c = cum.alias("c")
-    kk = ks.alias("kk")
-    if by:
-        cond = cond & F.expr(" AND ".join(f"(c.`{b}` <=> kk.`{b}`)" for b in by))
-        picked = c.join(kk, cond).select(*[F.col(f"kk.`{b}`").alias(b) for b in by], "kk.p", "kk.which",
-                                         F.col(f"c.`{value}`").alias("_v"))
-    else:
-        picked = c.join(F.broadcast(kk), cond).select("kk.p", "kk.which", F.col(f"c.`{value}`").alias("_v"))
-    ends = picked.groupBy(*by, "p").agg(F.max(F.when(F.col("which") == "lo", F.col("_v"))).alias("_vlo"),
-                                        F.max(F.when(F.col("which") == "hi", F.col("_v"))).alias("_vhi"))
-    res = null_safe_join(pos.select(*by, "p", "n", "_frac"), ends, [*by, "p"])
-    return res.select(*by, "p", (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("q"), "n")
+    local, totals = _slices(df, [value, *order], [None], by, partitions)
+    quantiles = _picked_quantiles(local, totals, value, [k / bins for k in range(bins + 1)], by)
+    edges = quantiles.groupBy(*by).agg(F.transform(F.array_sort(F.collect_list(F.struct("p", "q"))), lambda x: x["q"]).alias("edges")) \
+        .checkpoint(eager=True)
+    per_slice = null_safe_join(totals.select("_pid", *by), edges, by)
+    rows = null_safe_join(local.drop("_w0", "_l0"), per_slice, ["_pid", *by]).drop("_pid")
+    below = F.size(F.filter(F.slice("edges", 2, bins - 1), lambda e: e < F.col(value)))
+    return rows.withColumn("bin", below + 1), edges
 
 
 def quantile_row(df: DataFrame, value: str, probs: Sequence[float], names: Sequence[str],

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 import os
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -75,14 +76,14 @@ def campaign_conversion(spark: SparkSession, root: str, start: str = CAMPAIGN_ST
     return conversion(campaign_members(spark, root), stored_purchases(spark, root), start, end)
 
 
-def lift_tests(conv: DataFrame) -> DataFrame:
-    """Group means, lifts and pooled two-sample t-tests per metric, target minus control."""
-    long = conv.select("grupo", "converteu", F.explode(F.array(*[
+def lift_tests(conv: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Group means, lifts and pooled two-sample t-tests per metric, target minus control; apart for each ``by``."""
+    long = conv.select(*by, "grupo", "converteu", F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("x")) for m in METRICS])).alias("s")) \
-        .select("grupo", "converteu", "s.metric", "s.x")
+        .select(*by, "grupo", "converteu", "s.metric", "s.x")
     is_t, is_c = F.col("grupo") == TARGET, F.col("grupo") == CONTROL
     buyer = F.col("converteu") == 1
-    g = long.groupBy("metric").agg(
+    g = long.groupBy(*by, "metric").agg(
         F.count(F.when(is_t, 1)).alias("n_alvo"),
         F.count(F.when(is_c, 1)).alias("n_controle"),
         F.avg(F.when(is_t, F.col("x"))).alias("mean_alvo"),
@@ -99,7 +100,7 @@ def lift_tests(conv: DataFrame) -> DataFrame:
     lift = (F.try_divide(F.col("mean_alvo"), F.col("mean_controle")) - 1) * 100
     buyers_lift = (F.try_divide(F.col("b1"), F.col("b2")) - 1) * 100
     out = g.select(
-        "metric", "n_alvo", "n_controle", "mean_alvo", "mean_controle", lift.alias("lift_zero_filled"),
+        *by, "metric", "n_alvo", "n_controle", "mean_alvo", "mean_controle", lift.alias("lift_zero_filled"),
         # all buyers converted, so among them conversion itself has nothing to compare
         F.when(F.col("metric") == "converteu", lift).otherwise(buyers_lift).alias("lift_among_buyers"),
         t.alias("t_stat"), dfree.alias("_df"))

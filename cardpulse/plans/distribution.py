@@ -8,6 +8,7 @@ merchant category, a fixed list) and are broadcast back to the rows.
 from __future__ import annotations
 
 import math
+import uuid
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,8 @@ from pyspark.sql import types as T
 
 from cardpulse.functions.tails import chi2_pvalue, t_pvalue
 from cardpulse.operators.joins import with_scalars
-from cardpulse.operators.ordering import average_rank_table, exact_quantiles, null_safe_join, quantile_row
+from cardpulse.operators.ordering import average_rank_table, exact_quantiles, null_safe_join, quantile_bins, quantile_row
+from cardpulse.session import state_folder
 from cardpulse.sources.authorizations import valid_transactions
 from cardpulse.sources.curated import stored_purchases
 from cardpulse.sources.tables import read_table
@@ -332,3 +334,16 @@ def fit_distributions(spark: SparkSession, root: str, bins: int = 50) -> DataFra
     fits = row.groupBy("_k").applyInPandas(_fit_scores, _FIT_SCHEMA)
     w = Window.partitionBy(F.lit(1)).orderBy("sse")
     return fits.withColumn("rank", F.row_number().over(w))
+
+
+def quantile_bins_by_group(spark: SparkSession, root: str, edges_path: str | None = None) -> DataFrame:
+    """Decile of each valid amount within its merchant category, with the decile's edges.
+
+    The eleven edges of each category are also written to ``edges_path``.
+    """
+    tx = valid_amounts(spark, root).filter(~F.isnan("vl_real")).select("brand", "id_transaction", "ds_mcc", "vl_real")
+    rows, edges = quantile_bins(tx, "vl_real", 10, ["ds_mcc"], ["brand", "id_transaction"])
+    edges.select("ds_mcc", *[F.get("edges", F.lit(k)).alias(f"e{k}") for k in range(11)]) \
+        .write.parquet(edges_path or state_folder(spark, "exports", f"amount-deciles-{uuid.uuid4().hex}"))
+    return rows.select("brand", "id_transaction", "ds_mcc", "vl_real", F.col("bin").cast("int").alias("decile"),
+                       F.get("edges", F.col("bin") - 1).alias("lower_edge"), F.get("edges", "bin").alias("upper_edge"))

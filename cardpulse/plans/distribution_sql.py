@@ -93,3 +93,12 @@ SELECT movement, count(*) AS customers, count(*) / sum(count(*)) OVER () AS shar
        sum(a) AS spend_after
 FROM m GROUP BY 1
 """
+
+QUANTILE_BINS_BY_GROUP_SQL = f"""
+WITH {CURRENT_TX_CTE},
+v AS (SELECT brand, id_transaction, ds_mcc, vl_real FROM tx WHERE vl_real IS NOT NULL AND NOT isnan(vl_real)),
+e AS (SELECT ds_mcc, quantile_cont(vl_real, [0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1]) AS q FROM v GROUP BY 1)
+SELECT brand, id_transaction, v.ds_mcc, vl_real, k AS decile, q[k] AS lower_edge, q[k + 1] AS upper_edge
+FROM v JOIN e ON v.ds_mcc IS NOT DISTINCT FROM e.ds_mcc,
+     LATERAL (SELECT 1 + len(list_filter(q[2:10], lambda x: x < vl_real)) AS k)
+"""

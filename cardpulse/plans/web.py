@@ -1,11 +1,13 @@
-"""Web pages and documents: titles and links, visible article text, signature words."""
+"""Web pages and documents: titles and links, list records, visible article text, tone, signature words."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardpulse.functions.html import title_and_links, visible_text
+from cardpulse.functions.html import list_items, title_and_links, visible_text
 from cardpulse.sources.tables import read_table
 
 
@@ -24,6 +26,40 @@ def page_plain_text(spark: SparkSession, root: str) -> DataFrame:
     return p.select("page_id", "text", words.cast("long").alias("words"))
 
 
+def page_block_records(spark: SparkSession, root: str) -> DataFrame:
+    """One record for each item with a link in the repeating lists of a page: its place, title, target, time and location."""
+    return (read_table(spark, root, "pages").select("page_id", F.explode(list_items("html")).alias("item"))
+            .select("page_id", "item.*"))
+
+
+#: Web addresses and handles, which are no words of the text.
+ADDRESS, HANDLE = r"[\p{L}\p{N}_]+://\S*", "@[A-Za-z0-9]+"
+WORD = r"[\p{L}\p{M}\p{N}]+"
+POSITIVE = ("good", "great", "excellent", "best", "love")
+NEGATIVE = ("bad", "poor", "terrible", "worst", "hate")
+
+
+def document_sentiment(spark: SparkSession, root: str, positive: Sequence[str] = POSITIVE,
+                       negative: Sequence[str] = NEGATIVE) -> DataFrame:
+    """Tone of each document from how many of its words stand in the two lists.
+
+    Words may be of any script and keep their combining marks; addresses and handles don't count.
+    """
+    text = F.regexp_replace(F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), ADDRESS, " "), HANDLE, " ")
+    words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+
+    def among(listed: Sequence[str]) -> Column:
+        known = F.array(*[F.lit(w.lower()) for w in listed]) if listed else F.array().cast("array<string>")
+        return F.size(F.filter("found", lambda w: F.array_contains(known, w))).cast("long")
+
+    counts = read_table(spark, root, "documents").select("doc_id", words.alias("found")) \
+        .select("doc_id", F.size("found").cast("long").alias("words"), among(positive).alias("positive"),
+                among(negative).alias("negative"))
+    polarity = F.coalesce(F.try_divide(F.col("positive") - F.col("negative"), F.col("positive") + F.col("negative")), F.lit(0.0))
+    return counts.withColumn("polarity", polarity).withColumn(
+        "sentiment", F.when(F.col("polarity") > 0, "positive").when(F.col("polarity") < 0, "negative").otherwise("neutral"))
+
+
 def signature_words(spark: SparkSession, root: str, min_count: int = 50, top: int = 20) -> DataFrame:
     """The ``top`` most frequent words (count above ``min_count`` in a source), each with the
     document source that uses it most (ties: smallest source)."""

@@ -57,6 +57,12 @@ def load_campaign_members(spark: SparkSession, root: str) -> DataFrame:
     return distinct.join(flags, "cpf", "left")
 
 
+def valid_members(raw: DataFrame, *keep: str) -> DataFrame:
+    """Distinct normalised (cpf, grupo) of a raw member list, for each value of the columns ``keep``."""
+    rows = raw.select(*keep, padded_digits("cpf", 11).alias("cpf"), F.lower(strip_ws("grupo")).alias("grupo"))
+    return rows.filter(_reason().isNull()).distinct()
+
+
 def campaign_members(spark: SparkSession, root: str) -> DataFrame:
     """Members for the campaign analyses: one row per distinct (cpf, grupo)."""
     rows = member_rows(spark, root).filter(_reason().isNull())
