@@ -196,6 +196,7 @@ class Scanner:
         self.all = compile_rules([r.pattern for r in rules], anywhere=True)
         self.forward = [compile_rules([r.whole], anywhere=False) for r in rules]
         self.backward = [compile_rules([r.pattern], anywhere=False, backwards=True) for r in rules]
+        self.single = [compile_rules([r.pattern], anywhere=True) for r in rules]
         self.exact = [re.compile(r.whole.encode()) for r in rules]
 
     @staticmethod
@@ -210,11 +211,22 @@ class Scanner:
                 break
         return best
 
+    def _next_end(self, r: int, data: bytes, start: int) -> int:
+        """Where the first match of rule ``r`` that lies wholly behind ``start`` ends; past the text if there is none."""
+        step, ends, _ = self.single[r]
+        state = 0
+        for at, b in enumerate(memoryview(data)[start:], start + 1):
+            state = step[state + b]
+            if ends[state >> 8]:
+                return at
+        return len(data) + 1
+
     def find(self, text: str | None) -> list[tuple[str, int, int]]:
         """(kind, start, end) by start, then in the order of the rules."""
         data = (text or "").encode("utf-8", "surrogatepass")
         step, ends, _ = self.all
         behind = [0] * len(self.rules)
+        wait = [0] * len(self.rules)  # no match that starts behind the last one ends before this place
         found = []
         state = 0
         rest = iter(data)
@@ -223,12 +235,14 @@ class Scanner:
             if ends[state >> 8]:
                 at = len(data) - length_hint(rest)
                 for r in range(len(self.rules)):
-                    if ends[state >> 8] >> r & 1 and at > behind[r]:
+                    if ends[state >> 8] >> r & 1 and at > behind[r] and at >= wait[r]:
                         back = self._farthest(self.backward[r], reversed(memoryview(data)[behind[r]:at]))
                         if back:
                             start = at - back
                             behind[r] = start + self._farthest(self.forward[r], memoryview(data)[start:])
                             found.append((start, r, behind[r]))
+                        else:  # it began within the last match, as further ends will; look once for where the next one is due
+                            wait[r] = self._next_end(r, data, behind[r])
         spans = []
         for start, r, end in sorted(found):
             rule = self.rules[r]

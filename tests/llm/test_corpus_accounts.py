@@ -3,12 +3,13 @@
 import hashlib
 import itertools
 import random
-import zlib
+import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
 
-from cardpulse.llm import filter_audit, manifest, sharding
+from cardpulse.llm import filter_audit, manifest, secrets, sharding
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, shard string, pos int, id int, received string"
 
@@ -151,3 +152,15 @@ def test_missing_digests_suffice_for_any_range():
         need = manifest.missing_nodes(first, last, 300)
         levels, end = manifest.levels_above(first, leaves[first:last + 1], 300, {k: nodes[k] for k in need})
         assert end == root and all(manifest.fold(levels, p, leaves[p]) == (root, beside[p]) for p in range(first, last + 1))
+
+
+def test_secret_scan_takes_linear_time():
+    """A long value behind a match that it overlaps; the tokens are made up for the test."""
+    found = secrets.scanner(secrets.RULES)
+    text = "token=secret:" + "a" * 1_000_000 + " token=secret:abcdefgh9 password=hunter2hunter"
+    began = time.process_time()
+    spans = found.find(text)
+    assert time.process_time() - began < 20
+    rule = next(r for r in secrets.RULES if r.kind == "assign")
+    want = [m.span() for m in re.finditer(rule.whole, text) if len(m[rule.group]) >= rule.least]
+    assert [s[1:] for s in spans if s[0] == "assign"] == want and want
