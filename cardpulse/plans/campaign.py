@@ -14,7 +14,7 @@ import os
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardpulse.functions.columns import band
@@ -202,6 +202,51 @@ def campaign_prior_bands(spark: SparkSession, root: str, start: str = CAMPAIGN_S
     return _conversion_rate_by(banded, ["grupo", "band_type", "band"])
 
 
+def campaign_band_shift(spark: SparkSession, root: str, start: str = CAMPAIGN_START, end: str = CAMPAIGN_END,
+                        lookback_days: int = 15) -> DataFrame:
+    """Members of each group by frequency and spend band, in the days before the campaign and during it."""
+    first = F.date_sub(_d(start), lookback_days)
+    tx = stored_purchases(spark, root).filter(F.col("day").between(first, _d(end)))
+    during = F.col("day") >= _d(start)
+    per = tx.groupBy(F.col("nr_cpf").alias("cpf")).agg(*[
+        agg for name, rows in (("before", ~during), ("during", during))
+        for agg in (F.count_distinct(F.when(rows, F.col("id_transaction"))).alias(f"n_{name}"),
+                    F.sum(F.when(rows, F.col("vl_real"))).alias(f"s_{name}"))])
+    members = campaign_members(spark, root).join(per, "cpf", "left")
+    banded = members.select("grupo", F.explode(F.array(*[
+        F.struct(F.lit(period).alias("period"), F.lit(kind).alias("band_type"), of(F.col(f"{c}_{period}")).alias("band"))
+        for period in ("before", "during") for kind, c, of in (("frequency", "n", _freq_band), ("spend", "s", _spend_band))]))
+        .alias("b")).select("grupo", "b.*")
+    counts = banded.groupBy("grupo", "band_type", "band").agg(*[
+        F.count(F.when(F.col("period") == p, 1)).alias(f"members_{p}") for p in ("before", "during")])
+    whole = Window.partitionBy("grupo", "band_type")
+    return counts.select("*", *[(F.col(f"members_{p}") / F.sum(f"members_{p}").over(whole)).alias(f"share_{p}")
+                                for p in ("before", "during")])
+
+
+def _number(c: str) -> Column:
+    return F.when(~F.isnan(c), F.col(c))
+
+
+def condition_flags(df: DataFrame, tables: dict[str, tuple[Sequence[tuple[Column, str]], str]]) -> DataFrame:
+    """Add one category column for each rule table: the label of the first condition that is true, or the default."""
+    return df.withColumns({name: band(F.lit(None), rules, default) for name, (rules, default) in tables.items()})
+
+
+def column_condition_flags(spark: SparkSession, root: str,
+                           tables: dict[str, tuple[Sequence[tuple[Column, str]], str]] | None = None) -> DataFrame:
+    """How far each authorisation uses the card's limit, and the bands of its amount and of the limit left."""
+    spent, left, used = _number("vl_real"), _number("vl_limite_disp"), _number("used")
+    edges = [(300, "<300"), (600, "300-600"), (1000, "600-1000"), (1500, "1000-1500")]
+    tables = tables or {
+        "limit_use": ([(used == 1, "Full"), (used == 0, "Empty"), ((used > 0) & (used < 1), "Partial")], "Undefined"),
+        "spend_band": ([*[(spent < e, label) for e, label in edges], (spent >= 1500, ">=1500")], "none"),
+        "limit_band": ([(left < 100, "<100"), (left < 300, "100-300"), *[(left < e, label) for e, label in edges[1:]],
+                        (left >= 1500, ">=1500")], "no info")}
+    rows = read_table(spark, root, "auth_brand_a").select("id_transaction", "dt_carga", "vl_real", "vl_limite_disp")
+    return condition_flags(rows.withColumn("used", F.try_divide(spent, spent + left)), tables)
+
+
 # Recency bands: upper edge in days (exclusive) and label, then the fallback.
 RECENCY_EDGES = [(30, "0-29"), (60, "30-59"), (90, "60-89"), (120, "90-119"), (149, "120-148"),
                  (179, "149-178"), (209, "179-208"), (239, "209-238"), (269, "239-268"), (299, "269-298"),

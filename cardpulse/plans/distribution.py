@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardpulse.functions.tails import chi2_pvalue, t_pvalue
+from cardpulse.functions.tails import chi2_pvalue, normal_cdf, t_pvalue
 from cardpulse.operators.joins import with_scalars
-from cardpulse.operators.ordering import average_rank_table, exact_quantiles, null_safe_join, quantile_bins, quantile_row
+from cardpulse.operators.ordering import (average_rank_table, exact_quantiles, null_safe_join, quantile_bins, quantile_row,
+                                          running_total, value_counts)
 from cardpulse.session import state_folder
 from cardpulse.sources.authorizations import valid_transactions
 from cardpulse.sources.curated import stored_purchases
@@ -347,3 +348,21 @@ def quantile_bins_by_group(spark: SparkSession, root: str, edges_path: str | Non
         .write.parquet(edges_path or state_folder(spark, "exports", f"amount-deciles-{uuid.uuid4().hex}"))
     return rows.select("brand", "id_transaction", "ds_mcc", "vl_real", F.col("bin").cast("int").alias("decile"),
                        F.get("edges", F.col("bin") - 1).alias("lower_edge"), F.get("edges", "bin").alias("upper_edge"))
+
+
+def amount_normality_by_mcc(spark: SparkSession, root: str) -> DataFrame:
+    """One-sided Kolmogorov-Smirnov distances of log amounts from the normal distribution, per merchant category.
+
+    Works on distinct amounts with their counts; how many lie below each is a running sum
+    over slices, so a large category is no single task.
+    """
+    v = valid_amounts(spark, root).filter((F.col("vl_real") > 0) & (F.col("vl_real") < float("inf")) & ~F.isnan("vl_real"))
+    counts = running_total(value_counts(v, "vl_real", ["ds_mcc"]), ["vl_real"], "_c", ["ds_mcc"], "upto")
+    stats = v.groupBy("ds_mcc").agg(F.count(F.lit(1)).alias("n"), F.avg(F.log("vl_real")).alias("mean_log"),
+                                    F.when(F.min("vl_real") == F.max("vl_real"), 0.0)
+                                    .otherwise(F.stddev_pop(F.log("vl_real"))).alias("std_log")).checkpoint()
+    z = F.try_divide(F.log("vl_real") - F.col("mean_log"), F.col("std_log"))
+    share = null_safe_join(counts, stats, ["ds_mcc"]).withColumn("f", normal_cdf(z))
+    gaps = share.groupBy("ds_mcc").agg(F.max(F.col("f") - (F.col("upto") - F.col("_c")) / F.col("n")).alias("d_less"),
+                                       F.max(F.col("upto") / F.col("n") - F.col("f")).alias("d_greater"))
+    return null_safe_join(stats, gaps, ["ds_mcc"]).withColumn("p_less", F.exp(-2 * F.col("n") * F.col("d_less") * F.col("d_less")))

@@ -16,7 +16,7 @@ from cardpulse.functions.columns import band, padded_digits, squeeze_ws, strip_w
 from cardpulse.operators.joins import latest_per_key, with_scalars
 from cardpulse.plans.campaign import CAMPAIGN_START
 from cardpulse.sources.authorizations import valid_transactions
-from cardpulse.sources.members import TARGET, campaign_members
+from cardpulse.sources.members import CONTROL, TARGET, campaign_members
 from cardpulse.sources.tables import read_table
 
 REF_DATE = "2025-01-01"
@@ -207,3 +207,63 @@ def segment_lift_report(spark: SparkSession, root: str, ref_date: str = CAMPAIGN
     mp = member_profiles(spark, root, ref_date)
     counts = mp.groupBy("grupo", *PROFILE_DIMS).agg(F.count(F.lit(1)).alias("_n"))
     return segment_lift(counts, PROFILE_DIMS, "grupo", group, "_n", min_diff, min_n)
+
+
+MARITAL = {"SINGLE": "Solteiro", "DIVORCED": "Divorciado", "SEPARATE": "Divorciado", "MARRIED": "Casado", "WIDOWER": "Viuvo"}
+CROSSTAB_DIMS = ("escolaridade", "estado_civil", "profissao", "top_mcc")
+
+
+def occupation(c: Column) -> Column:
+    return F.trim(F.replace(F.upper(c), F.lit("(A)"), F.lit("")))
+
+
+def profile_crosstab(spark: SparkSession, root: str) -> DataFrame:
+    """Target and control members by schooling, marital status, occupation and top category, with whole-group rows."""
+    answers = latest_proposals(spark, root).select(
+        F.col("cd_cpf").alias("cpf"), F.col("ds_schooling").alias("escolaridade"), F.col("ds_marital_status").alias("status"),
+        occupation(F.col("ds_occupation")).alias("profissao"))
+    top = top_mcc_per_customer(spark, root).groupBy("cpf").agg(F.min("ds_mcc").alias("top_mcc"))
+    marital = F.create_map(*[F.lit(x) for kv in MARITAL.items() for x in kv])
+    members = (campaign_members(spark, root).join(answers, "cpf", "left").join(top, "cpf", "left")
+               .withColumn("estado_civil", F.coalesce(F.try_element_at(marital, F.coalesce("status", F.lit(""))), F.lit("Outros"))))
+    cells = members.select("grupo", F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value"))
+                                                       for d in CROSSTAB_DIMS])).alias("c")).select("grupo", "c.*")
+    counts = cells.groupBy("dimension", "value").agg(*[F.count(F.when(F.col("grupo") == g, 1)).alias(f"n_{g}")
+                                                       for g in (TARGET, CONTROL)], F.count(F.lit(1)).alias("n_total"))
+    names = [f"n_{g}" for g in (TARGET, CONTROL, "total")]
+    whole = Window.partitionBy("dimension")
+    counts = counts.select("dimension", "value", F.lit(False).alias("is_total"), *names,
+                           *[F.sum(n).over(whole).alias(f"all_{n}") for n in names])
+    sizes = members.agg(*[F.count(F.when(F.col("grupo") == g, 1)).alias(f"n_{g}") for g in (TARGET, CONTROL)],
+                        F.count(F.lit(1)).alias("n_total"))
+    totals = sizes.select(F.explode(F.array(*map(F.lit, CROSSTAB_DIMS))).alias("dimension"), F.lit(None).cast("string").alias("value"),
+                          F.lit(True).alias("is_total"), *names, *[F.col(n).alias(f"all_{n}") for n in names])
+    return counts.unionByName(totals).select("dimension", "value", "is_total", *names, *[
+        F.try_divide(n, F.col(f"all_{n}")).alias(n.replace("n_", "share_")) for n in names])
+
+
+def proposal_answer_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Cohen's kappa of customers' answers in their last two proposals, for each attribute of the profile."""
+    attributes = {"genero": F.nullif(gender(F.col("ds_gender")), F.lit("")), "profissao": occupation(F.col("ds_occupation")),
+                  "escolaridade": F.col("ds_schooling"), "estado_civil": F.col("ds_marital_status"),
+                  "estado": F.col("ds_state_abbreviation")}
+    given = read_table(spark, root, "proposals").select("cd_cpf", "dt_created_proposal", "dt_created_user", F.explode(F.array(*[
+        F.struct(F.lit(a).alias("attribute"), c.alias("answer")) for a, c in attributes.items()])).alias("a")) \
+        .select("cd_cpf", "dt_created_proposal", "dt_created_user", "a.*").filter("answer is not null").distinct()
+    latest = Window.partitionBy("attribute", "cd_cpf").orderBy(*[F.desc(c) for c in ("dt_created_proposal", "dt_created_user", "answer")])
+    pairs = (given.select("attribute", F.col("answer").alias("last"), F.row_number().over(latest).alias("n"),
+                          F.lead("answer").over(latest).alias("before")).filter("n = 1 and before is not null"))
+    counts = pairs.groupBy("attribute", "last", "before").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    sizes = counts.groupBy("attribute").agg(F.sum("n").alias("customers"),
+                                            F.sum(F.when(F.col("last") == F.col("before"), F.col("n")).otherwise(0)).alias("same"))
+    margins = counts.select("attribute", F.explode(F.array(
+        F.struct(F.col("last").alias("answer"), F.col("n").alias("a"), F.lit(0).cast("long").alias("b")),
+        F.struct(F.col("before").alias("answer"), F.lit(0).cast("long").alias("a"), F.col("n").alias("b")))).alias("m")) \
+        .groupBy("attribute", "m.answer").agg(F.sum("m.a").alias("a"), F.sum("m.b").alias("b"))
+    chance = margins.groupBy("attribute").agg(F.sum(F.col("a").cast("double") * F.col("b")).alias("chance"))
+    names = spark.range(1).select(F.explode(F.array(*map(F.lit, attributes))).alias("attribute"))
+    n = F.col("customers").cast("double")
+    out = names.join(sizes, "attribute", "left").join(chance, "attribute", "left").select(
+        "attribute", F.coalesce("customers", F.lit(0)).alias("customers"), (F.col("same") / n).alias("agreement"),
+        (F.col("chance") / (n * n)).alias("expected"))
+    return out.withColumn("kappa", F.try_divide(F.col("agreement") - F.col("expected"), 1 - F.col("expected")))

@@ -14,7 +14,8 @@ DATA_DIR = os.environ["TEST_DATA_DIR"]
 
 PROJECT_TABLES = ["auth_brand_a", "auth_brand_b", "campaign_members", "proposals", "customer_accounts",
                   "app_users", "delinquency_snapshots", "invoice_lines", "product_views", "cohort_returns",
-                  "movie_ratings", "kpi_monthly", "pages", "documents", "site_hits", "campaign_lists"]
+                  "movie_ratings", "kpi_monthly", "pages", "documents", "site_hits", "campaign_lists",
+                  "contact_optouts"]
 
 
 @pytest.fixture(scope="session")
