@@ -79,8 +79,22 @@ def campaign_report(spark: SparkSession, root: str, start: str = CAMPAIGN_START,
     return spark.createDataFrame(done, "section string, rows long, path string")
 
 
+#: Months of each warranty; a lifetime one stands for ten years.
+WARRANTY_MONTHS = {"3 meses": 3, "6 meses": 6, "1 ano": 12, "2 anos": 24, "vitalicia": 120}
+YES_NO = {"SIM": 1, "NAO": 0}
+
+
+def recoded_views(views: DataFrame) -> DataFrame:
+    """Product views with warranty, lid and dishwasher answers as numbers (null where none is given)."""
+    def number(c: str, codes: dict[str, int]) -> Column:
+        return F.try_element_at(F.create_map(*[F.lit(x) for kv in codes.items() for x in kv]), F.coalesce(c, F.lit(""))).cast("double")
+
+    return views.withColumns({"garantia_meses": number("tempo_garantia", WARRANTY_MONTHS), "tampa": number("tem_tampa", YES_NO),
+                              "lava_loucas": number("para_lava_loucas", YES_NO)})
+
+
 def product_interest_case(spark: SparkSession, root: str, seed: int = I.SEED) -> DataFrame:
-    """Product-interest study: imputation, outliers, correlations, clusters, encoding,
+    """Product-interest study: imputation, recoding, outliers, correlations, clusters, encoding,
     scaling, oversampling, two models and their confusion at thresholds 0.5 and 0.7."""
     v = P.views(spark, root)
     rows = []
@@ -92,8 +106,9 @@ def product_interest_case(spark: SparkSession, root: str, seed: int = I.SEED) ->
     long = imputed.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("x"))
                                               for c in P.NUMERIC])).alias("s")).select("s.*")
     rows += [("upper_outliers", r["column_name"], r["outliers"]) for r in upper_outliers(long).collect()]
-    pairs = [(a, b) for i, a in enumerate(P.NUMERIC) for b in P.NUMERIC[i + 1:]]
-    corr = pearson_pairs(imputed, pairs).collect()
+    recoded = ("garantia_meses", "tampa", "lava_loucas")
+    pairs = [(a, b) for i, a in enumerate(P.NUMERIC) for b in P.NUMERIC[i + 1:]] + [(c, "interested") for c in recoded]
+    corr = pearson_pairs(recoded_views(imputed), pairs).collect()
     rows += [("pearson", f"{r['col_a']}~{r['col_b']}", r["corr"]) for r in corr]
     vec = VectorAssembler(inputCols=list(P.NUMERIC), outputCol="raw").transform(imputed)
     vec = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
@@ -103,11 +118,10 @@ def product_interest_case(spark: SparkSession, root: str, seed: int = I.SEED) ->
     rows += [("cluster_size", str(r["cluster"]), r["n"]) for r in sizes]
     rows += [("cluster_interest_rate", str(r["cluster"]), r["rate"]) for r in sizes]
     prep = I.Prepared(spark, root, seed)
-    bal = I.with_balanced_weights(prep.train)
-    rows += [("train_class_weight", str(int(r["label"])), r["weight"])
-             for r in bal.select("label", "weight").distinct().collect()]
+    bal = I.oversample(prep.train, "label", ["item_id", "session_id"], seed).checkpoint()
+    rows += [("train_rows_balanced", str(int(r["label"])), r["count"]) for r in bal.groupBy("label").count().collect()]
     models = {"random_forest": I.interest_forest(100, seed),
-              "logistic_regression": LogisticRegression(regParam=0.01, maxIter=100, weightCol="weight")}
+              "logistic_regression": LogisticRegression(regParam=0.01, maxIter=100)}
 
     def fit_and_score(name, est):
         scored = I._prob(est.fit(bal).transform(prep.test))

@@ -1,8 +1,10 @@
 """Interest models: invariants the results must satisfy (the fitted numbers depend on the model)."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cardpulse.operators.neighbours import near_neighbours
 from cardpulse.plans import interest as I
 from cardpulse.plans.products import views
 
@@ -72,3 +74,38 @@ def test_smote_balances_classes(spark, odd_root):
     assert len(set(counts.values())) == 1
     orig = spark.read.parquet(f"{odd_root}/product_views.parquet").count()
     assert out.filter(~F.col("synthetic")).count() == orig
+
+
+def test_neighbours_are_near(spark):
+    """Chosen neighbours lie hardly farther away than the true nearest ones; repeated points count once."""
+    rng = np.random.default_rng(1)
+    points = np.round(np.concatenate([rng.normal(c, 0.4, (400, 4)) for c in (-2, 0, 2)]), 6)
+    table = spark.createDataFrame(np.concatenate([points, points[:300]]).tolist(), "a double, b double, c double, d double")
+    found = {tuple(r["at"]): r["near"] for r in near_neighbours(table, ["a", "b", "c", "d"]).collect()}
+    assert len(found) >= 0.99 * len(points)
+    chosen, true = [], []
+    for p in points:
+        if tuple(p) in found:
+            d = np.sort(np.linalg.norm(points - p, axis=1))[1:]
+            near = [np.linalg.norm(p - np.array(q)) for q in found[tuple(p)]]
+            assert 0 < near[0] and near == sorted(near)
+            chosen.append(np.mean(near))
+            true.append(np.mean(d[:len(near)]))
+    assert np.mean(chosen) < 1.25 * np.mean(true)
+
+
+def test_synthetic_rows_lie_between_near_rows(spark, small_root):
+    out = I.smote_oversample(spark, small_root).toPandas()
+    real = out[~out["synthetic"] & (out["interested"] == out[out["synthetic"]]["interested"].iloc[0])][list(I.NUMERIC)]
+    made = out[out["synthetic"]][list(I.NUMERIC)]
+    scale = real.std(ddof=0)
+    away = [np.sqrt((((real - m) / scale) ** 2).sum(axis=1)).min() for _, m in made.iterrows()]
+    pairs = [np.sqrt((((real - r) / scale) ** 2).sum(axis=1)).mean() for _, r in real.head(50).iterrows()]
+    assert np.mean(away) < 0.3 * np.mean(pairs)
+
+
+def test_oversampling_repeats_the_smaller_class(spark):
+    rows = spark.createDataFrame([(i, int(i % 7 == 0)) for i in range(100)], "i int, y int")
+    out = I.oversample(rows, "y", ["i"]).groupBy("i", "y").count().collect()
+    assert sum(r["count"] for r in out if r["y"]) == sum(r["count"] for r in out if not r["y"]) == 85
+    assert {r["count"] for r in out if r["y"]} == {5, 6} and {r["count"] for r in out if not r["y"]} == {1}
