@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,6 +34,14 @@ def tokenizer_text(spark: SparkSession, path: str | None = None) -> Broadcast:
         return spark.sparkContext.broadcast(f.read())
 
 
+def _only_letters(word: str) -> bool:
+    """Whether ``word`` is letters alone, also after the tokenizer composed its characters and lower-cased it.
+
+    Some letters fall apart into a letter and a mark then, and a mark belongs to what follows.
+    """
+    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
+
+
 class WordEncoder:
     """Encodes texts with one tokenizer whose words end in a mark of their own."""
 
@@ -54,21 +63,22 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Encode ``words`` that aren't known; a word of letters with stops behind it is two known parts."""
-        cores = {w: w.rstrip(_STOPS) for w in words}
-        letters = list({c for c in cores.values() if c.isalpha() and c not in self.known})
+        known = self.known
+        cores = {w: c for w in words if _only_letters(c := w.rstrip(_STOPS))}
+        letters = [c for c in set(cores.values()) if c not in known]
         groups = [letters[i:i + _JOINED] for i in range(0, len(letters), _JOINED)]
         for group, ids in zip(groups, self._ids([" ".join(g) for g in groups])):
             ends = np.flatnonzero(self.ends[ids]) + 1
             if len(ends) == len(group):
                 data, at = ids.tobytes(), (ends * self.dtype.itemsize).tolist()
-                self.known.update(zip(group, (data[a:b] for a, b in zip([0, *at], at))))
+                known.update(zip(group, (data[a:b] for a, b in zip([0, *at], at))))
             else:  # letters that normalise to something else
-                self.known.update(zip(group, (x.tobytes() for x in self._ids(group))))
-        whole = [w for w, c in cores.items() if not c.isalpha() and w not in self.known]
-        whole += list({w[len(c):] for w, c in cores.items() if c.isalpha() and w != c} - self.known.keys())
-        self.known.update(zip(whole, (x.tobytes() for x in self._ids(whole))))
-        self.known.update({w: self.known[c] + self.known[w[len(c):]] for w, c in cores.items()
-                           if c.isalpha() and w != c})
+                known.update(zip(group, (x.tobytes() for x in self._ids(group))))
+        stopped = {w: c for w, c in cores.items() if len(c) < len(w)}
+        whole = [w for w in words if w not in cores]
+        whole += [x for x in {w[len(c):] for w, c in stopped.items()} if x not in known]
+        known.update(zip(whole, (x.tobytes() for x in self._ids(whole))))
+        known.update({w: known[c] + known[w[len(c):]] for w, c in stopped.items()})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all ``texts`` in a row, and where each text's ids begin (and the last one's end)."""

@@ -1,15 +1,19 @@
-"""Sharding, filter audit and hash tree against brute-force versions, odd rows included."""
+"""Sharding, filter audit, hash tree, secrets and token ids against brute-force versions, odd rows included."""
 
 import hashlib
 import itertools
+import os
 import random
 import re
 import time
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from cardpulse.llm import filter_audit, manifest, secrets, sharding
+from cardpulse.llm import filter_audit, manifest, secrets, sharding, tokens
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, shard string, pos int, id int, received string"
 
@@ -128,7 +132,6 @@ def test_proofs_match_the_whole_tree(spark, docs, rows, no_docs, monkeypatch):
     root, above = tree([t[0] for t in trees])
     want = Counter((i, d, t[0], root, hashed(own + up)) for s, t, up in zip(order, trees, above)
                    for (i, d), own in zip(sorted(sources[s]), t[1]))
-    from pyspark.sql import functions as F
     changed = docs.withColumn("received", F.when(F.col("doc_id") % 4 == 0, F.lower("text")).otherwise(F.col("text")))
     other = {r[0] for r in rows if r[0] % 4 == 0 and r[1] and r[1].lower() != r[1]}
     for levels in (3, 1):  # small blocks need more digests from outside
@@ -164,3 +167,20 @@ def test_secret_scan_takes_linear_time():
     rule = next(r for r in secrets.RULES if r.kind == "assign")
     want = [m.span() for m in re.finditer(rule.whole, text) if len(m[rule.group]) >= rule.least]
     assert [s[1:] for s in spans if s[0] == "assign"] == want and want
+
+
+def test_ids_of_many_scripts_equal_the_library():
+    """Random words over all letters, marks and stops, among them letters that fall apart when normalised."""
+    path = f"{os.environ['TOKENIZER_DIR']}/{tokens.WORD_TOKENIZER}"
+    library = Tokenizer.from_file(path)
+    library.encode_special_tokens = True
+    with open(path, encoding="utf-8") as f:
+        encoder = tokens.WordEncoder(f.read())
+    rng = random.Random(3)
+    letters = [chr(c) for c in range(0x21, 0x3000) if chr(c).isprintable()]
+    texts = ["ড়. İ. xİ, क़! é. ́ ab"]
+    texts += [" ".join("".join(rng.choices(letters, k=rng.randint(1, 4))) + rng.choice(["", ".", "?!", ","]) for _ in range(60))
+              for _ in range(300)]
+    ids, at = encoder.encode(pa.array(texts))
+    for k, text in enumerate(texts):
+        assert ids[at[k]:at[k + 1]].tolist() == library.encode(text, add_special_tokens=False).ids, text
