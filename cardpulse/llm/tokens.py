@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,7 +26,8 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 MOST_WORDS = 500_000
 _SLICE_BYTES = 8 << 20
 _JOINED = 500
-_STOPS = ".,;:!?"
+#: Marks that form one piece of their own behind a word; an apostrophe may start a suffix.
+_STOPS = string.punctuation.replace("'", "")
 
 
 def tokenizer_text(spark: SparkSession, path: str | None = None) -> Broadcast:

@@ -179,7 +179,7 @@ def test_ids_of_many_scripts_equal_the_library():
     rng = random.Random(3)
     letters = [chr(c) for c in range(0x21, 0x3000) if chr(c).isprintable()]
     texts = ["ড়. İ. xİ, क़! é. ́ ab"]
-    texts += [" ".join("".join(rng.choices(letters, k=rng.randint(1, 4))) + rng.choice(["", ".", "?!", ","]) for _ in range(60))
+    texts += [" ".join("".join(rng.choices(letters, k=rng.randint(1, 4))) + rng.choice(["", ".", "?!", "$$", "_)", "'s,"]) for _ in range(60))
               for _ in range(300)]
     ids, at = encoder.encode(pa.array(texts))
     for k, text in enumerate(texts):
