@@ -18,10 +18,13 @@ row per document with the smallest document id it is connected with.
    first. This links groups of copies of any size with as many comparisons as they have members.
 5. Shingles whose classes are still in several components are worked off: every class outside
    the largest of these components is compared with all classes of the others, in blocks, so
-   that no link between components is missed and no shingle needs all its pairs.
+   that no link between components is missed and no shingle needs all its pairs. Families of
+   texts that are half alike share many rare shingles without being similar. Signatures of
+   ``MINIMA`` least hashes tell them apart before a pair is made.
 
 The sketches miss a similar pair of larger sets with a probability below 1e-8, as binomial tails
-show, and none with a set that is no larger than the sketch.
+show, and none with a set that is no larger than the sketch. The signatures miss a similar pair
+with a probability below 1e-8 as well.
 
 Comparisons are exact. The sets to compare with one class form a prefix tree in the common
 order: the overlap found along a path is used for all sets that share it, and a branch is
@@ -55,6 +58,9 @@ LONG_SKETCH = 256
 LONG_SHARED = 150
 PIVOTS = 2
 BLOCK = 64
+MINIMA = 512
+#: Similar sets agree in 13/16 of their two-bit minima on average, and differ in more than this many once in 10^8 pairs.
+MOST_DIFFERENT = 148
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -80,6 +86,18 @@ def shingle_sets(texts: pa.Array, n: int = N) -> Iterator[np.ndarray]:
         yield np.unique(mixed)
 
 
+_FACTORS = np.random.default_rng(5).integers(0, 1 << 63, MINIMA, np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def signature(hashes: np.ndarray, step: int = 2048) -> np.ndarray:
+    """Two bits of the least of ``hashes`` in each of ``MINIMA`` orders: all the first bits, then all the second ones."""
+    least = np.full(MINIMA, np.iinfo(np.uint64).max)
+    for a in range(0, len(hashes), step):
+        np.minimum(least, (hashes[a:a + step, None] * _FACTORS).min(0), out=least)
+    mixed = (least ^ least >> np.uint64(32)) * _ODD
+    return np.packbits([mixed >> np.uint64(63), mixed >> np.uint64(62) & np.uint64(1)]).view(np.int64)
+
+
 def required_overlap(a: int, b: int) -> int:
     """The smallest intersection with which sets of these sizes are 75 % similar: 100 i >= 75 (a + b - i)."""
     return -(-75 * (a + b) // 175)
@@ -118,18 +136,19 @@ class PrefixTree:
         return found
 
 
-def _sets(docs: DataFrame, sketch: int = SKETCH) -> DataFrame:
-    """(doc_id, n_shingles, digest, sketch) of each document."""
+def _sets(docs: DataFrame, sketch: int = SKETCH, signed: bool = False) -> DataFrame:
+    """(doc_id, n_shingles, digest, sketch, signature) of each document; the signature is null unless asked for."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = list(shingle_sets(batch.column("text")))
             yield pa.record_batch(
                 [batch.column("doc_id"), pa.array(map(len, found), pa.int64()),
                  pa.array((hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in found), pa.binary()),
-                 pa.array([s[:sketch].view(np.int64) for s in found], pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "digest", "sketch"])
+                 pa.array([s[:sketch].view(np.int64) for s in found], pa.list_(pa.int64())),
+                 pa.array([signature(s) if signed else None for s in found], pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "digest", "sketch", "signature"])
 
-    return docs.mapInArrow(sets, "doc_id long, n_shingles long, digest binary, sketch array<long>")
+    return docs.mapInArrow(sets, "doc_id long, n_shingles long, digest binary, sketch array<long>, signature array<long>")
 
 
 def shown_overlap(n: Column, sketch: int) -> Column:
@@ -162,6 +181,13 @@ def _may_link() -> Column:
     return (4 * small >= 3 * large) & ((large > LONG_SKETCH) | (175 * rest >= 75 * (small + large)))
 
 
+def _signatures_agree() -> Column:
+    """Whether ``signature`` and ``s`` agree in as many of their minima as those of similar sets."""
+    half = MINIMA // 64
+    differ = [F.get("signature", F.lit(k)).bitwiseXOR(F.get("s", F.lit(k))) for k in range(2 * half)]
+    return sum(F.bit_count(a.bitwiseOR(b)) for a, b in zip(differ[:half], differ[half:])) <= MOST_DIFFERENT
+
+
 def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``pairs`` (u, v) of ``texts`` (doc_id, text) that are similar."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,19 +208,20 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id) of every row of ``docs``."""
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    sets = stored(_sets(docs), "shingle-sets")
+    sets = stored(_sets(docs).drop("signature"), "shingle-sets")
     classes = stored(sets.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest")
                      .agg(F.min("doc_id").alias("doc_id"), F.any_value("n_shingles").alias("n_shingles"),
                           F.any_value("sketch").alias("sketch")), "shingle-classes")
     maybe = _shared_shingles(classes, SKETCH, SHARED).select("doc_id").distinct()
     texts = stored(docs.join(maybe, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
     rare = Window.partitionBy("doc_id").orderBy("holders", "key")
-    keys = _shared_shingles(stored(_sets(texts, LONG_SKETCH), "candidate-sets"), LONG_SKETCH, LONG_SHARED)
+    candidates = stored(_sets(texts, LONG_SKETCH, signed=True), "candidate-sets")
+    keys = _shared_shingles(candidates, LONG_SKETCH, LONG_SHARED)
     unshared = F.col("n_keys") - F.count(F.lit(1)).over(Window.partitionBy("doc_id"))  # held by one class only: rarest
-    keys = stored(keys.withColumn("rank", F.row_number().over(rare) + unshared)
+    keys = stored(keys.withColumns({"rank": F.row_number().over(rare) + unshared, "before": F.lag("key").over(rare)})
                   .filter(F.col("rank") <= F.col("n_keys") - F.col("needed") + 1)
-                  .join(classes.select("doc_id", "n_shingles"), "doc_id").select("key", "doc_id", "n_shingles", "rank"),
-                  "rare-shingles")
+                  .join(classes.select("doc_id", "n_shingles"), "doc_id")
+                  .select("key", "before", "doc_id", "n_shingles", "rank"), "rare-shingles")
 
     first = keys.groupBy("key").agg(F.min("doc_id").alias("v"))
     best = Window.partitionBy("u").orderBy(F.desc("shared"), "v")
@@ -205,20 +232,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = components(links)
 
     placed = stored(keys.join(found, keys["doc_id"] == found["node"], "left")
-                    .select("key", "doc_id", "n_shingles", "rank", F.coalesce("component", "doc_id").alias("component")),
+                    .select("key", "before", "doc_id", "n_shingles", "rank", F.coalesce("component", "doc_id").alias("component")),
                     "placed-shingles")
     parts = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("size"))
     largest = parts.groupBy("key").agg(F.max_by("component", F.struct("size", "component")).alias("largest"),
                                        F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    apart = placed.join(largest, "key")
+    apart = stored(placed.join(largest, "key").join(candidates.select("doc_id", "signature"), "doc_id"), "apart-shingles")
     loose = stored(apart.filter("component <> largest").withColumn(
         "block", F.floor((F.row_number().over(Window.partitionBy("key").orderBy("doc_id")) - 1) / BLOCK)), "loose-shingles")
     last = loose.agg(F.max("block")).first()[0]
     for block in range(0 if last is None else last + 1):
         ours = loose.filter(F.col("block") == block).select(
             "key", F.col("doc_id").alias("v"), F.col("component").alias("c"), F.col("n_shingles").alias("n"),
-            F.col("rank").alias("r"))
-        pairs = (apart.join(ours, "key").filter(F.col("component") != F.col("c")).filter(_may_link())
+            F.col("rank").alias("r"), F.col("signature").alias("s"), F.col("before").alias("b"))
+        # two sets that share the shingle before this one as well have met there
+        pairs = (apart.join(ours, "key").filter(F.col("component") != F.col("c"))
+                 .filter(F.coalesce(F.col("before") != F.col("b"), F.lit(True)) & _may_link() & _signatures_agree())
                  .filter("component = largest OR doc_id > v")
                  .select(F.col("doc_id").alias("u"), "v").distinct())
         links = links.union(stored(_linked(pairs, texts), "links"))
