@@ -18,7 +18,7 @@ row per document with the smallest document id it is connected with.
    first. This links groups of copies of any size with as many comparisons as they have members.
 5. Shingles whose classes are still in several components are worked off: every class outside
    the largest of these components is compared with all classes of the others, in blocks, so
-   that no link between components is missed and no shingle needs all its pairs. Families of
+   that no link between components is missed and no shingle needs all its pairs at once. Families of
    texts that are half alike share many rare shingles without being similar. Signatures of
    ``MINIMA`` least hashes tell them apart before a pair is made.
 
@@ -39,6 +39,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -241,18 +242,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     loose = stored(apart.filter("component <> largest").withColumn(
         "block", F.floor((F.row_number().over(Window.partitionBy("key").orderBy("doc_id")) - 1) / BLOCK)), "loose-shingles")
     last = loose.agg(F.max("block")).first()[0]
+    met = []
     for block in range(0 if last is None else last + 1):
         ours = loose.filter(F.col("block") == block).select(
             "key", F.col("doc_id").alias("v"), F.col("component").alias("c"), F.col("n_shingles").alias("n"),
             F.col("rank").alias("r"), F.col("signature").alias("s"), F.col("before").alias("b"))
         # two sets that share the shingle before this one as well have met there
-        pairs = (apart.join(ours, "key").filter(F.col("component") != F.col("c"))
-                 .filter(F.coalesce(F.col("before") != F.col("b"), F.lit(True)) & _may_link() & _signatures_agree())
-                 .filter("component = largest OR doc_id > v")
-                 .select(F.col("doc_id").alias("u"), "v").distinct())
-        links = links.union(stored(_linked(pairs, texts), "links"))
-    if last is not None:
-        found = components(links)
+        met.append(stored(
+            apart.join(ours, "key").filter(F.col("component") != F.col("c"))
+            .filter(F.coalesce(F.col("before") != F.col("b"), F.lit(True)) & _may_link() & _signatures_agree())
+            .filter("component = largest OR doc_id > v")
+            .select(F.col("doc_id").alias("u"), "v").distinct(), "pairs"))
+    if met:
+        found = components(links.union(stored(_linked(reduce(DataFrame.union, met).distinct(), texts), "links")))
 
     member = sets.select("doc_id", "n_shingles", "digest")
     named = classes.select("digest", F.col("doc_id").alias("class_id"))
