@@ -109,3 +109,14 @@ def test_oversampling_repeats_the_smaller_class(spark):
     out = I.oversample(rows, "y", ["i"]).groupBy("i", "y").count().collect()
     assert sum(r["count"] for r in out if r["y"]) == sum(r["count"] for r in out if not r["y"]) == 85
     assert {r["count"] for r in out if r["y"]} == {5, 6} and {r["count"] for r in out if not r["y"]} == {1}
+
+
+def test_model_input_does_not_follow_the_shuffle_width(spark, odd_root):
+    """Each pass of a fit sends statistics from every partition, so there are only as many as can be worked on."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        train = I.Prepared(spark, odd_root).train
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert train.rdd.getNumPartitions() == 2 * spark.sparkContext.defaultParallelism
