@@ -1,5 +1,8 @@
 """Interest models: invariants the results must satisfy (the fitted numbers depend on the model)."""
 
+import threading
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -120,3 +123,22 @@ def test_model_input_does_not_follow_the_shuffle_width(spark, odd_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert train.rdd.getNumPartitions() == 2 * spark.sparkContext.defaultParallelism
+
+
+def test_large_forests_grow_one_after_the_other(spark, odd_root, monkeypatch):
+    growing, most, lock = [], [], threading.Lock()
+
+    def fit(prep, name, est):
+        with lock:
+            growing.append(name)
+            most.append(len([n for n in growing if n.startswith("random_forest")]))
+        time.sleep(0.05)
+        with lock:
+            growing.remove(name)
+        return name, None, 0.5, 0.5
+
+    monkeypatch.setattr(I, "_fit_and_score", fit)
+    monkeypatch.setattr(I, "SIDE_BY_SIDE_ROWS", 0)
+    _, results = I.bakeoff_models(spark, odd_root)
+    assert max(most) == 1
+    assert [r[0] for r in results] == [*(f"random_forest_{n}" for n in I.FOREST_SIZES), "logistic_regression", "linear_svm", "perceptron"]
