@@ -23,3 +23,18 @@ def test_rows_are_not_sorted_before_they_are_dealt_out(versions):
     plan = latest._jdf.queryExecution().sparkPlan().toString()
     assert "Aggregate" not in plan[plan.index("Exchange"):]
     assert {r["id_transaction"]: r["vl_real"] for r in latest.collect()} == {str(i): i + 400.0 * (i < 40) for i in range(400)}
+
+
+def test_writing_computes_rows_once(spark, versions, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(x: float) -> float:
+        seen.add(1)
+        return x
+
+    rows = A.latest_versions(versions).withColumn("day", F.to_date("dt_autorizacao"))
+    A.write_curated(rows.withColumn("vl_real", F.udf(counted, "double")("vl_real")), str(tmp_path / "t"))
+    assert seen.value == 400
+    back = spark.read.parquet(str(tmp_path / "t"))
+    assert back.count() == 400 and back.filter(F.col("day") != F.to_date("dt_autorizacao")).count() == 0
+    assert len([d for d in (tmp_path / "t").iterdir() if d.name.startswith("day=")]) == 40
