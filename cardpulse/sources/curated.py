@@ -28,6 +28,8 @@ from cardpulse.sources.schemas import AUTH_BRAND_A, AUTH_BRAND_B
 from cardpulse.sources.tables import read_or_empty, table_path
 
 FEEDS = {"auth_brand_a": (AUTH_BRAND_A, normalise_brand_a), "auth_brand_b": (AUTH_BRAND_B, normalise_brand_b)}
+# Feed bytes whose rows one task sorts: few enough to do so in memory.
+TASK_BYTES = 16 << 20
 LOADS = "feed string, path string, length long, modificationTime timestamp, table string, load long"
 
 
@@ -75,7 +77,8 @@ def refresh_curated(spark: SparkSession, root: str, base: str) -> DataFrame:
         merge_new_loads(_open_table(spark, table, load - 1), table, rows)
     else:
         table = f"{base}/table-{uuid.uuid4().hex}"
-        current = latest_versions(rows.filter(usable()).drop("ds_nome_estabelecimento"))
+        parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), sum(f[2] for f in new) // TASK_BYTES)
+        current = latest_versions(rows.filter(usable()).drop("ds_nome_estabelecimento"), parts)
         write_curated(current.withColumn("day", F.to_date("dt_autorizacao")), table, "append")
     spark.createDataFrame([(*f, table, load) for f in new], LOADS).coalesce(1).write.mode("append").parquet(f"{base}/loads")
     return _open_table(spark, table, load)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardpulse.sources import authorizations as A
+from cardpulse.sources import curated as C
 
 
 @pytest.fixture
@@ -38,3 +39,18 @@ def test_writing_computes_rows_once(spark, versions, tmp_path):
     back = spark.read.parquet(str(tmp_path / "t"))
     assert back.count() == 400 and back.filter(F.col("day") != F.to_date("dt_autorizacao")).count() == 0
     assert len([d for d in (tmp_path / "t").iterdir() if d.name.startswith("day=")]) == 40
+
+
+def test_large_feeds_are_loaded_in_more_parts(spark, odd_root, tmp_path, monkeypatch):
+    asked = []
+
+    def recorded(rows, partitions=None):
+        asked.append(partitions)
+        return A.latest_versions(rows, partitions)
+
+    monkeypatch.setattr(C, "latest_versions", recorded)
+    monkeypatch.setattr(C, "TASK_BYTES", 1000)
+    size = sum(f[2] for f in C._feed_files(spark, odd_root))
+    few = C.load_authorizations(spark, odd_root, str(tmp_path / "base"))
+    assert asked == [size // 1000] and asked[0] > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert few.count() == A.current_transactions(spark, odd_root).count()
