@@ -10,19 +10,22 @@ row per document with the smallest document id it is connected with.
    common on average; a class that shares fewer than ``SHARED`` with any other has no partner
    and is done. Sets no larger than the sketch are held to the least number that a similar set
    shows of them for certain (``shown_overlap``).
-3. The others do the same with ``LONG_SKETCH`` hashes, which now are ordered by how many
-   classes hold them, rare ones first. A similar pair must meet in the rare part of that
-   order, so only this part is searched. A passage that a third of all documents share is in
-   none of their rare parts, unless it is most of the text.
+3. The others show all their hashes, ordered by how many classes hold them, rare ones first. A
+   similar pair must meet in the rare part of that order, so only this part is searched. A
+   passage that a third of all documents share is in none of their rare parts, unless it is most
+   of the text. The hashes that no other class holds are lost to any overlap, which bounds how
+   large a partner can be (``reach``). A family of texts that each differ from a common one in
+   words of their own is mostly told apart by that: a member with too many of them has no partner
+   in the family, and makes no pairs with it.
 4. Every class is compared with the first class of each of its rare shingles, best matches
    first. This links groups of copies of any size with as many comparisons as they have members.
 5. Shingles whose classes are still in several components are worked off: every class outside
-   the largest of these components is compared with all classes of the others, in blocks, so
-   that no link between components is missed and no shingle needs all its pairs at once. Families of
-   texts that are half alike share many rare shingles without being similar. Signatures of
-   ``MINIMA`` least hashes tell them apart before a pair is made.
+   the largest of these components is compared with all classes of the others, so that no link
+   between components is missed. Families of texts that are half alike share many rare shingles
+   without being similar. What remains of the sets behind a shared shingle, and signatures of
+   ``MINIMA`` least hashes, tell them apart before a pair is made.
 
-The sketches miss a similar pair of larger sets with a probability below 1e-8, as binomial tails
+The sketch misses a similar pair of larger sets with a probability below 1e-8, as binomial tails
 show, and none with a set that is no larger than the sketch. The signatures miss a similar pair
 with a probability below 1e-8 as well.
 
@@ -39,7 +42,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -55,10 +57,7 @@ from cardpulse.llm.tokens import slices
 N = 5
 SKETCH = 48
 SHARED = 16
-LONG_SKETCH = 256
-LONG_SHARED = 150
 PIVOTS = 2
-BLOCK = 64
 MINIMA = 512
 #: Similar sets agree in 13/16 of their two-bit minima on average, and differ in more than this many once in 10^8 pairs.
 MOST_DIFFERENT = 148
@@ -108,7 +107,7 @@ class PrefixTree:
     """Ordered sets sharing their common beginnings, kept as sorted rows with the depth each shares with the last."""
 
     def __init__(self, sets: list[np.ndarray]) -> None:
-        self.order = sorted(range(len(sets)), key=lambda k: sets[k][:LONG_SKETCH].tolist())
+        self.order = sorted(range(len(sets)), key=lambda k: sets[k][:256].tolist())
         self.sets = sets
         self.depth = [0]
         for a, b in zip(self.order, self.order[1:]):
@@ -137,8 +136,11 @@ class PrefixTree:
         return found
 
 
-def _sets(docs: DataFrame, sketch: int = SKETCH, signed: bool = False) -> DataFrame:
-    """(doc_id, n_shingles, digest, sketch, signature) of each document; the signature is null unless asked for."""
+def _sets(docs: DataFrame, sketch: int | None = SKETCH, signed: bool = False) -> DataFrame:
+    """(doc_id, n_shingles, digest, sketch, signature) of each document; the signature is null unless asked for.
+
+    Without a size, the sketch is the whole set.
+    """
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = list(shingle_sets(batch.column("text")))
@@ -161,15 +163,13 @@ def shown_overlap(n: Column, sketch: int) -> Column:
     return F.least(F.ceil(n * 0.75), sketch - F.floor(n / 3))
 
 
-def _shared_shingles(sets: DataFrame, sketch: int, shared: int) -> DataFrame:
-    """(doc_id, key, holders, n_keys, needed) of the sketched shingles that several of ``sets`` hold, for sets with
-    enough of them to have a partner."""
+def _shared_shingles(sets: DataFrame, needed: Column) -> DataFrame:
+    """(doc_id, key, holders, n_shingles, needed) of the sketched shingles that several of ``sets`` hold, for sets with
+    enough of them (``needed``) to have a partner."""
     shown = sets.select("doc_id", "n_shingles", F.explode("sketch").alias("key"))
     common = shown.groupBy("key").agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1")
-    size = F.col("n_shingles")
-    needed = F.when(size <= sketch, shown_overlap(size, sketch)).otherwise(shared).cast("int")
-    keys = stored(shown.join(common, "key").select("doc_id", "key", "holders", needed.alias("needed"),
-                                                   F.least("n_shingles", F.lit(sketch)).alias("n_keys")), "shared-shingles")
+    keys = stored(shown.join(common, "key").select("doc_id", "key", "holders", "n_shingles",
+                                                   needed.cast("int").alias("needed")), "shared-shingles")
     enough = keys.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.max("needed").alias("least")).filter("n >= least")
     return keys.join(enough.select("doc_id"), "doc_id")
 
@@ -179,7 +179,7 @@ def _may_link() -> Column:
     they share. Behind it, an overlap is at most what remains of the smaller rest."""
     small, large = F.least("n_shingles", "n"), F.greatest("n_shingles", "n")
     rest = F.least(F.col("n_shingles") - F.col("rank"), F.col("n") - F.col("r")) + 1
-    return (4 * small >= 3 * large) & ((large > LONG_SKETCH) | (175 * rest >= 75 * (small + large)))
+    return (4 * small >= 3 * large) & (175 * rest >= 75 * (small + large))
 
 
 def _signatures_agree() -> Column:
@@ -213,16 +213,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = stored(sets.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest")
                      .agg(F.min("doc_id").alias("doc_id"), F.any_value("n_shingles").alias("n_shingles"),
                           F.any_value("sketch").alias("sketch")), "shingle-classes")
-    maybe = _shared_shingles(classes, SKETCH, SHARED).select("doc_id").distinct()
+    size = F.col("n_shingles")
+    sketched = F.when(size <= SKETCH, shown_overlap(size, SKETCH)).otherwise(SHARED)
+    maybe = _shared_shingles(classes, sketched).select("doc_id").distinct()
     texts = stored(docs.join(maybe, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
     rare = Window.partitionBy("doc_id").orderBy("holders", "key")
-    candidates = stored(_sets(texts, LONG_SKETCH, signed=True), "candidate-sets")
-    keys = _shared_shingles(candidates, LONG_SKETCH, LONG_SHARED)
-    unshared = F.col("n_keys") - F.count(F.lit(1)).over(Window.partitionBy("doc_id"))  # held by one class only: rarest
-    keys = stored(keys.withColumns({"rank": F.row_number().over(rare) + unshared, "before": F.lag("key").over(rare)})
-                  .filter(F.col("rank") <= F.col("n_keys") - F.col("needed") + 1)
-                  .join(classes.select("doc_id", "n_shingles"), "doc_id")
-                  .select("key", "before", "doc_id", "n_shingles", "rank"), "rare-shingles")
+    candidates = stored(_sets(texts, None, signed=True), "candidate-sets")
+    keys = _shared_shingles(candidates, F.ceil(size * 0.75))
+    shared = F.count(F.lit(1)).over(Window.partitionBy("doc_id"))
+    keys = stored(keys.withColumn("shared", shared)  # the others are held by one class only: rarest
+                  .withColumns({"rank": F.row_number().over(rare) + size - F.col("shared"), "before": F.lag("key").over(rare),
+                                "reach": F.floor(F.col("shared") * 7 / 3) - size})
+                  .filter(F.col("rank") <= size - F.col("needed") + 1)
+                  .select("key", "before", "doc_id", "n_shingles", "rank", "reach"), "rare-shingles")
 
     first = keys.groupBy("key").agg(F.min("doc_id").alias("v"))
     best = Window.partitionBy("u").orderBy(F.desc("shared"), "v")
@@ -233,28 +236,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = components(links)
 
     placed = stored(keys.join(found, keys["doc_id"] == found["node"], "left")
-                    .select("key", "before", "doc_id", "n_shingles", "rank", F.coalesce("component", "doc_id").alias("component")),
+                    .select("key", "before", "doc_id", "n_shingles", "rank", "reach",
+                            F.coalesce("component", "doc_id").alias("component")),
                     "placed-shingles")
-    parts = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("size"))
+    parts = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("size"), F.min("n_shingles").alias("smallest"))
     largest = parts.groupBy("key").agg(F.max_by("component", F.struct("size", "component")).alias("largest"),
-                                       F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    apart = stored(placed.join(largest, "key").join(candidates.select("doc_id", "signature"), "doc_id"), "apart-shingles")
-    loose = stored(apart.filter("component <> largest").withColumn(
-        "block", F.floor((F.row_number().over(Window.partitionBy("key").orderBy("doc_id")) - 1) / BLOCK)), "loose-shingles")
-    last = loose.agg(F.max("block")).first()[0]
-    met = []
-    for block in range(0 if last is None else last + 1):
-        ours = loose.filter(F.col("block") == block).select(
-            "key", F.col("doc_id").alias("v"), F.col("component").alias("c"), F.col("n_shingles").alias("n"),
-            F.col("rank").alias("r"), F.col("signature").alias("s"), F.col("before").alias("b"))
-        # two sets that share the shingle before this one as well have met there
-        met.append(stored(
-            apart.join(ours, "key").filter(F.col("component") != F.col("c"))
-            .filter(F.coalesce(F.col("before") != F.col("b"), F.lit(True)) & _may_link() & _signatures_agree())
-            .filter("component = largest OR doc_id > v")
-            .select(F.col("doc_id").alias("u"), "v").distinct(), "pairs"))
-    if met:
-        found = components(links.union(stored(_linked(reduce(DataFrame.union, met).distinct(), texts), "links")))
+                                       F.min("smallest").alias("smallest"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    apart = stored(placed.join(largest, "key").filter("reach >= smallest").drop("reach", "smallest").join(candidates.select("doc_id", "signature"), "doc_id"), "apart-shingles")
+    loose = apart.filter("component <> largest").select(
+        "key", F.col("doc_id").alias("v"), F.col("component").alias("c"), F.col("n_shingles").alias("n"),
+        F.col("rank").alias("r"), F.col("signature").alias("s"), F.col("before").alias("b"))
+    # two sets that share the shingle before this one as well have met there
+    met = (apart.join(loose, "key").filter(F.col("component") != F.col("c"))
+           .filter(F.coalesce(F.col("before") != F.col("b"), F.lit(True)) & _may_link() & _signatures_agree())
+           .filter("component = largest OR doc_id > v")
+           .select(F.col("doc_id").alias("u"), "v").distinct())
+    found = components(links.union(stored(_linked(met, texts), "links")))
 
     member = sets.select("doc_id", "n_shingles", "digest")
     named = classes.select("digest", F.col("doc_id").alias("class_id"))
