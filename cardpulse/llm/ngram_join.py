@@ -232,8 +232,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     stars = (keys.join(first, "key").filter("doc_id > v").groupBy(F.col("doc_id").alias("u"), "v")
              .agg(F.count(F.lit(1)).alias("shared")).withColumn("at", F.row_number().over(best))
              .filter(F.col("at") <= PIVOTS).select("u", "v"))
-    links = stored(_linked(stars, texts), "links")
-    found = components(links)
+    found = components(_linked(stars, texts))
 
     placed = stored(keys.join(found, keys["doc_id"] == found["node"], "left")
                     .select("key", "before", "doc_id", "n_shingles", "rank", "reach",
@@ -251,7 +250,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
            .filter(F.coalesce(F.col("before") != F.col("b"), F.lit(True)) & _may_link() & _signatures_agree())
            .filter("component = largest OR doc_id > v")
            .select(F.col("doc_id").alias("u"), "v").distinct())
-    found = components(links.union(stored(_linked(met, texts), "links")))
+    found = components(found.select(F.col("node").alias("u"), F.col("component").alias("v")).union(_linked(met, texts)))
 
     member = sets.select("doc_id", "n_shingles", "digest")
     named = classes.select("digest", F.col("doc_id").alias("class_id"))
