@@ -52,7 +52,7 @@ from pyspark.sql import functions as F
 
 from cardpulse.llm.common import read_table, stored
 from cardpulse.llm.components import components
-from cardpulse.llm.tokens import slices
+from cardpulse.llm.tokens import forget_words, slices
 
 N = 5
 SKETCH = 48
@@ -142,6 +142,7 @@ def _sets(docs: DataFrame, sketch: int | None = SKETCH, signed: bool = False) ->
     Without a size, the sketch is the whole set.
     """
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_words()
         for batch in slices(batches):
             found = list(shingle_sets(batch.column("text")))
             yield pa.record_batch(
@@ -192,6 +193,7 @@ def _signatures_agree() -> Column:
 def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``pairs`` (u, v) of ``texts`` (doc_id, text) that are similar."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_words()
         for batch in slices(batches):
             u, v = batch.column("u").to_numpy(), batch.column("v").to_numpy()
             sets = list(shingle_sets(batch.column("text")))

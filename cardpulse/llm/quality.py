@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardpulse.llm.common import read_table, stored
+from cardpulse.llm.tokens import forget_words
 
 SYMBOLS = "#*$%&|<>"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_letters",
@@ -70,6 +71,7 @@ def measure_text(text: str | None) -> tuple[int, ...]:
 
 @F.pandas_udf(T.StructType([T.StructField(m, T.LongType()) for m in MEASURES]))
 def text_measures(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    forget_words()
     for texts in batches:
         yield pd.DataFrame([measure_text(t) for t in texts], columns=list(MEASURES))
 

@@ -8,6 +8,7 @@ Strings that look like special tokens are ordinary text.
 
 from __future__ import annotations
 
+import ctypes
 import json
 import os
 import string
@@ -24,8 +25,10 @@ from pyspark.sql import SparkSession
 WORD_TOKENIZER = "word_bpe_49k.json"
 #: Words remembered in a worker process, some 100 MB; beyond that it starts anew.
 MOST_WORDS = 500_000
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 2 << 20
 _JOINED = 500
+#: Texts in one call of the tokenizer, whose encodings take far more memory than the ids.
+_AT_ONCE = 50
 #: Marks that form one piece of their own behind a word; an apostrophe may start a suffix.
 _STOPS = string.punctuation.replace("'", "")
 
@@ -61,7 +64,8 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, self.dtype) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [np.array(e.ids, self.dtype) for i in range(0, len(texts), _AT_ONCE)
+                for e in self.tokenizer.encode_batch_fast(texts[i:i + _AT_ONCE], add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
         """Encode ``words`` that aren't known; a word of letters with stops behind it is two known parts."""
@@ -109,8 +113,24 @@ def word_encoder(tokenizer: str) -> WordEncoder:
     return WordEncoder(tokenizer)
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system, where the C library can do that; otherwise an idle worker keeps it."""
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+    pa.default_memory_pool().release_unused()
+
+
+def forget_words() -> None:
+    """Free the memory of this worker process's encoders.
+
+    Workers outlive a job. A task that encodes nothing calls this, or the words of earlier jobs would take memory from it.
+    """
+    word_encoder.cache_clear()
+    return_memory()
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of some MB of text, at least one row each."""
+    """The same rows in slices of some MB of text, at least one row each; after the last one, memory is returned."""
     for batch in batches:
         size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False))
         at = 0
@@ -118,3 +138,4 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa
             to = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + _SLICE_BYTES)))
             yield batch.slice(at, to - at)
             at = to
+    return_memory()
